@@ -51,6 +51,8 @@ class Bronze:
     product_files: DataFrame
     orders: DataFrame
     order_details: DataFrame
+    records: DataFrame | None = None
+    """Parsed product records, when the products were landed as typed CSV."""
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str) -> Bronze:
@@ -67,9 +69,12 @@ class Bronze:
         ds = [str(d) for d in days]
         pick = F.col("feed_date").isin([F.lit(d).cast("date") for d in ds]) if ds else F.lit(False)
         return Bronze(self.customers.where(pick), self.product_files.where(pick),
-                      self.orders.where(pick), self.order_details.where(pick))
+                      self.orders.where(pick), self.order_details.where(pick),
+                      None if self.records is None else self.records.where(pick))
 
     def product_records(self) -> DataFrame:
+        if self.records is not None:
+            return self.records
         return PF.parse_product_files(self.product_files)
 
     def feed_dates(self) -> DataFrame:
@@ -103,7 +108,8 @@ def write_silver(df: DataFrame, path: str, feed: str, overwrite: str = "dynamic"
 
 
 def _dates_with_files(bronze: Bronze, feed: str) -> DataFrame:
-    src = {"customers": bronze.customers, "products": bronze.product_files,
+    products = bronze.product_files if bronze.records is None else bronze.records
+    src = {"customers": bronze.customers, "products": products,
            "orders": bronze.orders, "order_details": bronze.order_details}[feed]
     return src.select("feed_date").distinct()
 
@@ -141,7 +147,7 @@ def read_silver(spark: SparkSession, silver_root: str, feed: str) -> DataFrame:
     return spark.read.parquet(storage.join(silver_root, feed))
 
 
-def empty_run_dates(product_files: DataFrame, records: DataFrame, start: str, end_col_max: bool = True) -> DataFrame:
+def empty_run_dates(product_files: DataFrame, records: DataFrame, start: str) -> DataFrame:
     """Product-job run dates that write nothing: no file, or header-only files.
 
     Run dates go from ``start`` to the last landing date of the files.

@@ -20,6 +20,7 @@ from lakeshop.operators import transforms as X
 from lakeshop.plans import daily, storage
 from lakeshop.plans.warehouse import Warehouse, create_warehouse as declare_warehouse
 from lakeshop.session import workspace
+from lakeshop.sources import bronze as BZ
 from lakeshop.sources import product_files as PF
 from lakeshop.sources import tables
 
@@ -104,6 +105,56 @@ def skip_empty_batches(spark: SparkSession, root: str) -> DataFrame:
     return daily.empty_run_dates(files, PF.parse_product_files(files), "2025-01-01")
 
 
+CUSTOMER_FILE = schemas.file_schema(schemas.CUSTOMER_FEED_FIELDS)
+PRODUCT_FILE = schemas.file_schema(schemas.PRODUCT_FEED_FIELDS)
+LAUNCH_TS = "2025-01-01 00:00:00"
+
+
+def bronze_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write every customer batch back to Bronze as CSV and read all of them back."""
+    feed = tables.customer_feed(spark, root)
+    landing = workspace(spark, "bronze")
+    cols = CUSTOMER_FILE.fieldNames()
+    BZ.write_bronze(feed, landing, "customers", cols)
+    # Writing one batch again replaces that batch only.
+    first = feed.select("feed_date", "batch_name").orderBy("feed_date", "batch_name").first()
+    if first is not None:
+        again = feed.where((F.col("feed_date") == F.lit(first.feed_date)) & (F.col("batch_name") == first.batch_name))
+        BZ.write_bronze(again, landing, "customers", cols)
+    return BZ.read_bronze(spark, landing, "customers", CUSTOMER_FILE)
+
+
+def run_initial_load(spark: SparkSession, root: str) -> DataFrame:
+    """Land the initial customer and product batches under 2025-01-01 with fresh
+    audit stamps, then run the daily job for that date from Bronze."""
+    landing = workspace(spark, "initial")
+    bronze_root = storage.join(landing, "bronze")
+    silver_root = storage.join(landing, "silver")
+    day = "2025-01-01"
+    customers = tables.customer_feed(spark, root).where(F.col("batch_name").startswith("customers_initial"))
+    records = parse_product_files(spark, root).where(F.col("batch_name").startswith("products_initial"))
+    stamp = dict(op="I", run_ts=LAUNCH_TS, source="data_generator")
+    customers = X.stamp_audit_columns(customers, **stamp).withColumn("feed_date", F.lit(day).cast("date"))
+    records = X.stamp_audit_columns(records, **stamp).withColumn("feed_date", F.lit(day).cast("date"))
+    BZ.write_bronze(customers, bronze_root, "customers", CUSTOMER_FILE.fieldNames())
+    BZ.write_bronze(records, bronze_root, "products", PRODUCT_FILE.fieldNames())
+    landed_customers = BZ.read_bronze(spark, bronze_root, "customers", CUSTOMER_FILE, days=[day])
+    landed_products = BZ.read_bronze(spark, bronze_root, "products", PRODUCT_FILE, days=[day])
+    empty = tables.order_feed(spark, root).limit(0)
+    b = daily.Bronze(customers=landed_customers, product_files=landed_products.limit(0),
+                     orders=empty, order_details=tables.order_line_feed(spark, root).limit(0),
+                     records=landed_products)
+    daily.run_daily(spark, b, silver_root, days=[day], feeds=["customers", "products"])
+    out = []
+    for feed, landed in (("customers", landed_customers), ("products", landed_products)):
+        silver = daily.read_silver(spark, silver_root, feed).where(F.col("ingestion_date") == F.lit(day).cast("date"))
+        out.append(spark.range(1).select(
+            F.lit(feed).alias("feed"),
+            landed.select(F.count(F.lit(1)).cast("long")).scalar().alias("bronze_rows"),
+            silver.select(F.count(F.lit(1)).cast("long")).scalar().alias("silver_rows")))
+    return out[0].unionByName(out[1])
+
+
 # ---------------------------------------------------------- dimensions
 def _silver_changes(spark: SparkSession, root: str, which: str) -> DataFrame:
     b = bronze(spark, root)

@@ -59,7 +59,8 @@ def _record_splitter(header_cols: list[str], out_cols: list[str]):
                     out["feed_date"].append(feed_date)
                     out["batch_name"].append(batch_name)
                     out["line_no"].append(n)
-            yield pd.DataFrame(out, columns=out_cols)
+            if out["line_no"]:
+                yield pd.DataFrame(out, columns=out_cols)
 
     return split
 
