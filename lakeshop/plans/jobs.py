@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshop import schemas
 from lakeshop.operators import facts as FA
@@ -105,8 +106,12 @@ def skip_empty_batches(spark: SparkSession, root: str) -> DataFrame:
     return daily.empty_run_dates(files, PF.parse_product_files(files), "2025-01-01")
 
 
-CUSTOMER_FILE = schemas.file_schema(schemas.CUSTOMER_FEED_FIELDS)
-PRODUCT_FILE = schemas.file_schema(schemas.PRODUCT_FEED_FIELDS)
+# Bronze files as the landing zone writes them: feed and audit columns, then
+# the line number the record had in its source file.
+CUSTOMER_FILE = T.StructType(schemas.file_schema(schemas.CUSTOMER_FEED_FIELDS).fields
+                             + [T.StructField("line_no", T.IntegerType())])
+PRODUCT_FILE = T.StructType(schemas.file_schema(schemas.PRODUCT_FEED_FIELDS).fields
+                            + [T.StructField("line_no", T.IntegerType())])
 LAUNCH_TS = "2025-01-01 00:00:00"
 
 
