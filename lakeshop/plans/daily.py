@@ -99,9 +99,33 @@ def silver_frame(bronze: Bronze, feed: str, lineage: bool = True) -> DataFrame:
     raise ValueError(feed)
 
 
-def write_silver(df: DataFrame, path: str, feed: str, overwrite: str = "dynamic") -> None:
+# Rows per written Silver file: a landing date larger than this is split
+# over several files (and tasks) so a very large day never lands in one task.
+ROWS_PER_FILE = 2_000_000
+
+
+def spread_by_day(df: DataFrame, day_col: str, rows_per_day: dict | None,
+                  rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Distribute rows over tasks by day, splitting large days into file slices.
+
+    The number of slices of a day is its row count over ``rows_per_file``
+    (at least 1), taken from the small per-day count table of the run.
+    """
+    slices = {d: -(-n // rows_per_file) for d, n in (rows_per_day or {}).items() if n > rows_per_file}
+    if slices:
+        m = F.create_map(*[x for d, k in slices.items() for x in (F.lit(str(d)).cast("date"), F.lit(k))])
+        k = F.coalesce(F.try_element_at(m, F.col(day_col)), F.lit(1))
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), k)
+    else:
+        salt = F.lit(0)
+    return df.repartition(F.col(day_col), salt)
+
+
+def write_silver(df: DataFrame, path: str, feed: str, overwrite: str = "dynamic",
+                 rows_per_day: dict | None = None) -> None:
     """Write Silver rows, replacing only their own partitions by default."""
     parts = SILVER_PARTITIONS[feed]
+    df = spread_by_day(df, "ingestion_date", rows_per_day)
     if feed == "orders":
         df = X.sort_orders_newest_first(df, parts)
     storage.write_parquet(df, path, partition_by=parts, overwrite=overwrite)
@@ -124,7 +148,8 @@ def run_feed(spark: SparkSession, bronze: Bronze, feed: str, silver_root: str) -
               .withColumn("written", F.col("rows") > 0))
     collected = counts.collect()
     if any(r.rows > 0 for r in collected):
-        write_silver(rows, storage.join(silver_root, feed), feed)
+        write_silver(rows, storage.join(silver_root, feed), feed,
+                     rows_per_day={r.feed_date: r.rows for r in collected})
     return spark.createDataFrame(collected, COUNTS_SCHEMA)
 
 
