@@ -91,10 +91,10 @@ def customer_change_frequency(feed: DataFrame) -> DataFrame:
     once = feed.dropDuplicates(["feed_date", "batch_name", "line_no"])
     op = F.col("op")
     return once.groupBy("customerId").agg(
-        F.sum((op == "I").cast("long")).alias("inserts"),
-        F.sum((op == "U").cast("long")).alias("updates"),
-        F.sum((op == "D").cast("long")).alias("deletes"),
-        F.sum(F.coalesce(~op.isin("I", "U", "D"), F.lit(True)).cast("long")).alias("other_ops"),
+        F.count(F.when(op == "I", 1)).alias("inserts"),
+        F.count(F.when(op == "U", 1)).alias("updates"),
+        F.count(F.when(op == "D", 1)).alias("deletes"),
+        F.count(F.when(F.coalesce(~op.isin("I", "U", "D"), F.lit(True)), 1)).alias("other_ops"),
         F.min("feed_date").alias("first_feed"),
         F.max("feed_date").alias("last_feed"),
     ).select("customerId", *[F.col(c).cast("long").alias(c) for c in ("inserts", "updates", "deletes", "other_ops")],

@@ -119,8 +119,8 @@ def scd2_integrity_report(dim: DataFrame, key: str, surrogate: str) -> DataFrame
     ).where(F.col("_kind") == 0)
     overlaps = swept.groupBy(key).agg(F.sum(F.col("_starts") - 1 - F.col("_ends")).cast("long").alias("overlaps"))
     per_key = dim.groupBy(key).agg(
-        F.sum((F.col("active_flag") == 1).cast("long")).alias("active_versions"),
-        F.sum((F.col("record_end_ts") < F.col("record_start_ts")).cast("long")).alias("inverted"),
+        F.count(F.when(F.col("active_flag") == 1, 1)).alias("active_versions"),
+        F.count(F.when(F.col("record_end_ts") < F.col("record_start_ts"), 1)).alias("inverted"),
     )
     return (per_key.join(overlaps, key, "left")
             .select(key, "active_versions", "inverted", F.coalesce("overlaps", F.lit(0)).cast("long").alias("overlaps"))
