@@ -66,12 +66,12 @@ def asof_pick(pairs: DataFrame, key: str, day: str, versions: DataFrame, vkey: s
     return picked.select(F.col("_k").alias(key), F.col("_day").alias(day), "_v")
 
 
-def _attach_asof(lines: DataFrame, key: str, versions: DataFrame, vkey: str, fields: list[str],
-                 prefix: str) -> DataFrame:
-    pairs = lines.select(key, "order_date").distinct()
+def _attach_asof(lines: DataFrame, pairs_from: DataFrame, key: str, versions: DataFrame, vkey: str,
+                 fields: list[str]) -> DataFrame:
+    pairs = pairs_from.select(key, "order_date").distinct()
     picked = asof_pick(pairs, key, "order_date", versions, vkey, fields)
     picked = picked.select(F.col(key).alias("_pk"), F.col("order_date").alias("_pd"),
-                           *[F.col(f"_v.{f}").alias(f"{prefix}{f}") for f in fields])
+                           *[F.col(f"_v.{f}").alias(f) for f in fields])
     cond = (lines[key] == picked["_pk"]) & lines["order_date"].eqNullSafe(picked["_pd"])
     return lines.join(picked, cond, "inner").drop("_pk", "_pd")
 
@@ -89,9 +89,11 @@ def sales_mart(orders: DataFrame, details: DataFrame, dim_product: DataFrame,
         joined = lines.join(p, "product_id", "inner").join(c, "order_customer_id", "inner")
         joined = joined.withColumn("customer_id", F.col("order_customer_id"))
     elif versions == "as_of":
-        with_p = _attach_asof(lines, "product_id", dim_product, "product_id", PRODUCT_FIELDS, "")
-        joined = _attach_asof(with_p, "order_customer_id", dim_customer, "customer_id",
-                              CUSTOMER_FIELDS, "")
+        # Materialised once: both lookups take their (key, day) pairs from it.
+        lines = lines.checkpoint(eager=True)
+        with_p = _attach_asof(lines, lines, "product_id", dim_product, "product_id", PRODUCT_FIELDS)
+        joined = _attach_asof(with_p, lines, "order_customer_id", dim_customer, "customer_id",
+                              CUSTOMER_FIELDS)
         joined = joined.withColumn("customer_id", F.col("order_customer_id"))
     else:
         raise ValueError(f"versions must be all, current or as_of, not {versions!r}")

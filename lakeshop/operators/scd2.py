@@ -196,7 +196,9 @@ def scd2_merge(dim: DataFrame, stage: DataFrame, spec: DimensionSpec, guarded: b
     events = latest_change_per_day(stage, spec)
     event_struct = F.struct(STAGE_DAY, "record_start_ts", "updated_at", *[
         c for c in events.columns if c not in (STAGE_DAY, "record_start_ts", "updated_at")])
-    per_key_events = events.groupBy(spec.key).agg(F.array_sort(F.collect_list(event_struct)).alias("_events"))
+    # Materialised once: the keys it holds drive three joins with the dimension.
+    per_key_events = events.groupBy(spec.key).agg(
+        F.array_sort(F.collect_list(event_struct)).alias("_events")).checkpoint(eager=True)
 
     touched = dim.join(per_key_events.select(spec.key), spec.key, "left_semi")
     untouched = dim.join(per_key_events.select(spec.key), spec.key, "left_anti")
@@ -215,7 +217,8 @@ def scd2_merge(dim: DataFrame, stage: DataFrame, spec: DimensionSpec, guarded: b
     )
     step = _guarded_step(spec) if guarded else _default_step(spec)
     folded = joined.select(F.explode(F.aggregate("_events", init, step, lambda acc: acc["versions"])).alias("v"))
-    versions = folded.select("v.*")
+    # Materialised once: kept versions, new versions and their numbering all read it.
+    versions = folded.select("v.*").checkpoint(eager=True)
 
     kept = versions.where(F.col(spec.surrogate).isNotNull())
     new = versions.where(F.col(spec.surrogate).isNull()).drop(spec.surrogate)
