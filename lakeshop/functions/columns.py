@@ -155,3 +155,39 @@ def calendar(start: str, end: str, name: str = "day"):
 
 def days_between(start: str, end: str) -> int:
     return (_dt.date.fromisoformat(end) - _dt.date.fromisoformat(start)).days
+
+
+def split_name(name) -> tuple[Column, Column]:
+    """First and second piece of a name split at every single space."""
+    return name_part(name, 1), name_part(name, 2)
+
+
+def date_parts(day) -> tuple[Column, Column]:
+    """Year and month of a date."""
+    return F.year(_c(day)), F.month(_c(day))
+
+
+def ingestion_date(run_ts: str | None = None) -> Column:
+    """The date of the run: of ``run_ts`` when given, else today."""
+    return F.to_date(F.lit(run_ts)) if run_ts else F.current_date()
+
+
+def validity_bounds(next_start) -> Column:
+    """End of a version: one second before the next start, else the open end."""
+    return F.coalesce(one_second_before(next_start), open_end())
+
+
+random_id = random_uuid
+stable_id = stable_uuid
+
+
+def email_from_name(name, suffix, domain) -> Column:
+    """An address from a name: lower case, spaces to dots, hyphens removed."""
+    local = F.replace(F.replace(F.lower(F.trim(_c(name))), F.lit(" "), F.lit(".")), F.lit("-"), F.lit(""))
+    return F.concat(local, _c(suffix), F.lit("@"), _c(domain))
+
+
+def product_label(company, category, word) -> tuple[Column, Column]:
+    """Brand (the company's first word) and the label brand, category, word."""
+    brand = F.substring_index(_c(company), " ", 1)
+    return brand, F.concat_ws(" ", brand, _c(category), F.initcap(_c(word)))

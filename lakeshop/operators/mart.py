@@ -105,3 +105,14 @@ def sales_mart(orders: DataFrame, details: DataFrame, dim_product: DataFrame,
 def revenue_total(mart: DataFrame) -> Column:
     """Sum of line revenue with each line rounded to cents, as ``decimal(18,2)``."""
     return F.sum(C.money("total_revenue")).cast("decimal(18,2)")
+
+
+def join_product_dim(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Lines with every version of their product."""
+    return lines.join(dim_product.select("product_id", *PRODUCT_FIELDS), "product_id", "inner")
+
+
+def join_customer_dim(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Lines with every version of their order's customer."""
+    c = dim_customer.select(F.col("customer_id").alias("order_customer_id"), *CUSTOMER_FIELDS)
+    return lines.join(c, "order_customer_id", "inner")

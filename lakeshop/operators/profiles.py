@@ -111,3 +111,8 @@ def late_arrival_report(orders: DataFrame) -> DataFrame:
         F.sum(F.col("orderDate").isNull().cast("long")).cast("long").alias("null_dates"),
     ).select("feed_date", "rows", F.coalesce("late", F.lit(0)).cast("long").alias("late"),
              "max_lag_days", "null_dates")
+
+
+def eligible_customers(signups: DataFrame, start: str, end: str, minimum: int = 100) -> DataFrame:
+    """Days from ``start`` to ``end`` with at least ``minimum`` customers signed up."""
+    return eligible_counts(signups, start, end).where(F.col("eligible") >= minimum)

@@ -236,3 +236,51 @@ def scd2_merge(dim: DataFrame, stage: DataFrame, spec: DimensionSpec, guarded: b
 def as_table(snapshot: DataFrame, spec: DimensionSpec) -> DataFrame:
     """A stored snapshot projected onto the dimension's declared columns."""
     return X.conform_to_table(snapshot, spec.table)
+
+
+def match_open_versions(dim: DataFrame, latest: DataFrame, key: str) -> DataFrame:
+    """Active versions paired with their key's latest ``U`` or ``D`` change of a
+    one-day stage, where the version ends after the change starts."""
+    closing = filter_ops(latest, ("U", "D")).select(
+        F.col(key).alias("_k"), F.col("record_start_ts").alias("_start"), F.col("updated_at").alias("_upd"))
+    return dim.join(closing, (dim[key] == closing["_k"]) & (dim["active_flag"] == 1)
+                    & (dim["record_end_ts"] > closing["_start"]), "inner")
+
+
+def scd2_expire(dim: DataFrame, latest: DataFrame, key: str) -> DataFrame:
+    """Close matched versions: end one second before the change, inactive."""
+    closing = filter_ops(latest, ("U", "D")).select(
+        F.col(key).alias("_k"), F.col("record_start_ts").alias("_start"), F.col("updated_at").alias("_upd"))
+    j = dim.join(closing, (dim[key] == closing["_k"]) & (dim["active_flag"] == 1)
+                 & (dim["record_end_ts"] > closing["_start"]), "left")
+    hit = F.col("_k").isNotNull()
+    return j.withColumns({
+        "record_end_ts": F.when(hit, C.one_second_before("_start")).otherwise(F.col("record_end_ts")),
+        "active_flag": F.when(hit, F.lit(0)).otherwise(F.col("active_flag")),
+        CLOSED: F.when(hit, F.col("_upd")).otherwise(F.col(CLOSED)),
+    }).drop("_k", "_start", "_upd")
+
+
+def scd2_insert(dim: DataFrame, latest: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Append each key's latest ``I`` or ``U`` change as an open, active version."""
+    opening = filter_ops(latest, ("I", "U")).withColumns({
+        "record_end_ts": C.open_end(), "active_flag": F.lit(1), OPENED: F.col("updated_at"),
+        CLOSED: F.lit(None).cast(T.TimestampNTZType())})
+    start_after = F.coalesce(dim.select(F.max(spec.surrogate)).scalar(), F.lit(0).cast("long"))
+    numbered = X.number_rows(opening, spec.surrogate, major=["record_start_ts"], tie=[spec.key],
+                             start_after=start_after)
+    cols = [f.name for f in spec.stored.fields]
+    return dim.select(*cols).unionByName(X.conform_to_table(numbered, spec.stored))
+
+
+def filter_ops(df: DataFrame, ops) -> DataFrame:
+    return X.filter_cdc_operations(df, ops)
+
+
+def merge_one_day(dim: DataFrame, stage: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The classic merge of a one-day stage as two steps: expire, then insert."""
+    latest = latest_change_per_day(stage, spec)
+    return scd2_insert(scd2_expire(dim, latest, spec.key), latest, spec)
+
+
+assign_surrogate_keys = X.number_rows

@@ -190,3 +190,28 @@ def empty_run_dates(product_files: DataFrame, records: DataFrame, start: str) ->
 
 def as_date(d) -> _dt.date:
     return d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d))
+
+
+def skip_empty_batch(df: DataFrame, sink: str | None = None) -> bool:
+    """True when the batch has no rows, so its sink must stay untouched."""
+    return df.isEmpty()
+
+
+def write_silver_by_ingestion_date(df: DataFrame, path: str, overwrite: str = "dynamic") -> None:
+    """Customers, products or order lines as Parquet by load date."""
+    storage.write_parquet(spread_by_day(df, "ingestion_date", None), path,
+                          partition_by=["ingestion_date"], overwrite=overwrite)
+
+
+def write_silver_by_year(df: DataFrame, path: str, overwrite: str = "dynamic") -> None:
+    """Orders as Parquet by order year and load date, newest first in each file."""
+    write_silver(df, path, "orders", overwrite=overwrite)
+
+
+def batch_row_counts(batches: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each named batch of a run, one row per name."""
+    out = None
+    for name, df in batches.items():
+        c = df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("batch"), "rows")
+        out = c if out is None else out.unionByName(c)
+    return out

@@ -169,3 +169,14 @@ class SnapshotOf(storage.SnapshotTable):
 
     def __init__(self, spark: SparkSession, root: str, spec: scd2.DimensionSpec):
         super().__init__(spark, root, spec.stored)
+
+
+def drain_stage(stage: storage.StageTable, merge) -> None:
+    """Read all pending changes, hand them to ``merge``, then empty the stage."""
+    merge(stage.read())
+    stage.truncate()
+
+
+def materialize_mart(mart: DataFrame, path: str) -> None:
+    """Store the mart for later reads, partitioned by order year; a refresh reruns it."""
+    storage.write_parquet(mart, path, partition_by=["order_year"], overwrite="static")

@@ -62,3 +62,11 @@ def test_calendar_flags(spark):
     assert (r.weekend, r.month_end, r.holiday_season, r.sale_factor) == (True, True, True, 2.2)
     r = rows[dt.date(2025, 2, 3)]
     assert (r.weekend, r.month_end, r.holiday_season, r.sale_factor) == (False, False, False, None)
+
+
+def test_email_and_label_builders(spark):
+    df = spark.createDataFrame([(" Asha Rao-Kumar ", "12", "x.example", "Kair Tools Ltd", "Books", "gorgor")],
+                               "n string, s string, d string, c string, cat string, w string")
+    brand, label = C.product_label("c", "cat", "w")
+    r = df.select(C.email_from_name("n", "s", "d").alias("e"), brand.alias("b"), label.alias("l")).first()
+    assert (r.e, r.b, r.l) == ("asha.raokumar12@x.example", "Kair", "Kair Books Gorgor")

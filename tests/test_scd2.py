@@ -117,3 +117,10 @@ def test_catch_up_merge_equals_daily_merges(spark, small):
         for guarded in (False, True):
             at_once = scd2.scd2_merge(scd2.empty_dimension(spark, spec), part, spec, guarded)
             assert _without_keys(at_once, spec) == _without_keys(_day_by_day(spark, part, spec, guarded), spec)
+
+
+def test_one_day_expire_and_insert_steps_equal_the_fold(spark):
+    dim, stage = _dim(spark), _stage(spark)
+    steps = scd2.merge_one_day(dim, stage, scd2.CUSTOMER_DIM)
+    fold = scd2.scd2_merge(dim, stage, scd2.CUSTOMER_DIM)
+    assert _without_keys(steps, scd2.CUSTOMER_DIM) == _without_keys(fold, scd2.CUSTOMER_DIM)
