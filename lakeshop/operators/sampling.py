@@ -139,11 +139,13 @@ def weighted_sample_per_group(groups: DataFrame, group: str, k: str, items: Data
     """
     prepared = WeightedItems(items, key, weight)
     m = prepared.exploded.select(key).distinct().count()
-    need = groups.select(group, F.least(F.col(k).cast("long"), F.lit(m)).alias("_need")).where(F.col("_need") > 0)
+    need = (groups.select(group, F.least(F.col(k).cast("long"), F.lit(m)).alias("_need"))
+            .where(F.col("_need") > 0).checkpoint(eager=True))
     picked = None
     short = need.withColumn("_have", F.lit(0).cast("long")).withColumn("_start", F.lit(0).cast("long"))
     for r in range(max_rounds):
-        per_round = F.col("_need") * 4 + 8
+        # Enough draws that most groups finish in one round; short groups draw again.
+        per_round = (F.col("_need") - F.col("_have")) * 2 + 4
         draws = (short.withColumn("_seq", F.explode(F.sequence(F.col("_start") + 1, F.col("_start") + per_round)))
                  .withColumn("_u", uniform(seed, "per-group-draw", group, "_seq"))
                  .select(group, "_seq", "_u"))

@@ -78,15 +78,17 @@ def run_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rerun_day_idempotent(spark: SparkSession, root: str) -> DataFrame:
-    """Restart after a stop: a first pass stops midway on every other date,
-    then every date is run again; report each Silver partition's row count."""
+    """Restart after a stop: the first attempt stops midway on every other date
+    (only the first two feeds finish there), then every date is run again;
+    report each Silver partition's row count."""
     b = bronze(spark, root)
     silver_root = workspace(spark, "rerun")
     days = sorted(r.feed_date for r in b.feed_dates().collect())
-    stopped = days[::2]
-    # The interrupted attempt: on every other date only the first two feeds finish.
-    daily.run_daily(spark, b, silver_root, days=stopped, feeds=daily.FEED_ORDER[:2])
-    daily.run_daily(spark, b, silver_root, days=days[1::2])
+    finished = days[1::2]
+    # The interrupted attempt: customers and products for every date, orders
+    # and order lines only for the dates that finished.
+    daily.run_daily(spark, b, silver_root, days=days, feeds=daily.FEED_ORDER[:2])
+    daily.run_daily(spark, b, silver_root, days=finished, feeds=daily.FEED_ORDER[2:])
     # The restart runs every date again.
     daily.run_daily(spark, b, silver_root, days=days)
     out = None
