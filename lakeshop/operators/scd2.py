@@ -149,26 +149,42 @@ def _close(v: Column, e: Column) -> Column:
     )
 
 
-def _default_step(spec: DimensionSpec):
+def _outcome_entry(e: Column, outcome: Column) -> Column:
+    return F.struct(e[STAGE_DAY].alias("day"), e["cdc_operation"].alias("op"),
+                    e["updated_at"].alias("updated_at"), outcome.alias("outcome"))
+
+
+def _result(acc: Column, versions: Column, last: Column, e: Column, outcome: Column, audit: bool) -> Column:
+    fields = [versions.alias("versions"), last.alias("last_ts")]
+    if audit:
+        fields.append(F.concat(acc["outcomes"], F.array(_outcome_entry(e, outcome))).alias("outcomes"))
+    return F.struct(*fields)
+
+
+def _default_step(spec: DimensionSpec, audit: bool = False):
     def step(acc: Column, e: Column) -> Column:
         versions = acc["versions"]
         op = e["cdc_operation"]
         closes = op.isin("U", "D")
         opens = op.isin("I", "U")
+        open_now = F.exists(versions, lambda v: (v["active_flag"] == 1) & (v["record_end_ts"] > e["record_start_ts"]))
         closed = F.transform(versions, lambda v: F.when(
             closes & (v["active_flag"] == 1) & (v["record_end_ts"] > e["record_start_ts"]),
             _close(v, e)).otherwise(v))
         grown = F.when(opens, F.concat(closed, F.array(_open(e, spec)))).otherwise(closed)
-        return F.struct(grown.alias("versions"), acc["last_ts"].alias("last_ts"))
+        outcome = (F.when((op == "U") & open_now, "update").when(op == "U", "insert")
+                   .when((op == "I") & open_now, "repeat_insert").when(op == "I", "insert")
+                   .when(open_now, "delete").otherwise("no_active"))
+        return _result(acc, grown, acc["last_ts"], e, outcome, audit)
     return step
 
 
-def _guarded_step(spec: DimensionSpec):
+def _guarded_step(spec: DimensionSpec, audit: bool = False):
     def step(acc: Column, e: Column) -> Column:
         versions = acc["versions"]
         last = acc["last_ts"]
         op = e["cdc_operation"]
-        fresh = last.isNull() | (e["updated_at"] > last)
+        fresh = F.coalesce(last.isNull() | (e["updated_at"] > last), F.lit(False))
         actives = F.filter(versions, lambda v: v["active_flag"] == 1)
         has_active = F.size(actives) > 0
         active = F.try_element_at(actives, F.lit(-1))
@@ -180,20 +196,18 @@ def _guarded_step(spec: DimensionSpec):
             closes & (v["active_flag"] == 1), _close(v, e)).otherwise(v))
         grown = F.when(opens, F.concat(closed, F.array(_open(e, spec)))).otherwise(closed)
         new_last = F.when(opens | closes, e["updated_at"]).otherwise(last)
-        return F.struct(grown.alias("versions"), new_last.alias("last_ts"))
+        outcome = (F.when(~fresh, "stale").when(opens & closes, "update").when(opens, "insert")
+                   .when(closes, "delete").when(same, "no_change").otherwise("no_active"))
+        return _result(acc, grown, new_last, e, outcome, audit)
     return step
 
 
-def scd2_merge(dim: DataFrame, stage: DataFrame, spec: DimensionSpec, guarded: bool = False) -> DataFrame:
-    """Apply a stage of Silver changes (one day or many) to a stored dimension.
+def _fold(dim: DataFrame, events: DataFrame, spec: DimensionSpec, guarded: bool, audit: bool):
+    """Fold each touched key's day-ordered changes over its versions.
 
-    Returns the new snapshot with the stored schema.  Versions of keys the
-    stage does not touch pass through unchanged; existing surrogate keys
-    never change; new versions get keys above the current maximum,
-    increasing with their start.
+    Returns the per-key events (materialised) and the folded accumulator ``acc``.
     """
     vt = spec.version_type()
-    events = latest_change_per_day(stage, spec)
     event_struct = F.struct(STAGE_DAY, "record_start_ts", "updated_at", *[
         c for c in events.columns if c not in (STAGE_DAY, "record_start_ts", "updated_at")])
     # Materialised once: the keys it holds drive three joins with the dimension.
@@ -201,7 +215,6 @@ def scd2_merge(dim: DataFrame, stage: DataFrame, spec: DimensionSpec, guarded: b
         F.array_sort(F.collect_list(event_struct)).alias("_events")).checkpoint(eager=True)
 
     touched = dim.join(per_key_events.select(spec.key), spec.key, "left_semi")
-    untouched = dim.join(per_key_events.select(spec.key), spec.key, "left_anti")
     version_cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in vt.fields]
     per_key_versions = touched.groupBy(spec.key).agg(
         F.array_sort(F.collect_list(F.struct(
@@ -211,14 +224,33 @@ def scd2_merge(dim: DataFrame, stage: DataFrame, spec: DimensionSpec, guarded: b
 
     empty_versions = F.slice(F.array(F.lit(None).cast(vt)), 1, 0)
     joined = per_key_events.join(per_key_versions, spec.key, "left")
-    init = F.struct(
+    init_fields = [
         F.coalesce(F.col("_versions"), empty_versions).alias("versions"),
         F.col("_last_ts").cast(T.TimestampNTZType()).alias("last_ts"),
-    )
-    step = _guarded_step(spec) if guarded else _default_step(spec)
-    folded = joined.select(F.explode(F.aggregate("_events", init, step, lambda acc: acc["versions"])).alias("v"))
+    ]
+    if audit:
+        entry = T.StructType([T.StructField("day", T.DateType()), T.StructField("op", T.StringType()),
+                              T.StructField("updated_at", T.TimestampNTZType()),
+                              T.StructField("outcome", T.StringType())])
+        init_fields.append(F.slice(F.array(F.lit(None).cast(entry)), 1, 0).alias("outcomes"))
+    step = _guarded_step(spec, audit) if guarded else _default_step(spec, audit)
+    folded = joined.select(spec.key, F.aggregate("_events", F.struct(*init_fields), step).alias("acc"))
+    return per_key_events, folded
+
+
+def scd2_merge(dim: DataFrame, stage: DataFrame, spec: DimensionSpec, guarded: bool = False) -> DataFrame:
+    """Apply a stage of Silver changes (one day or many) to a stored dimension.
+
+    Returns the new snapshot with the stored schema.  Versions of keys the
+    stage does not touch pass through unchanged; existing surrogate keys
+    never change; new versions get keys above the current maximum,
+    increasing with their start.
+    """
+    events = latest_change_per_day(stage, spec)
+    per_key_events, folded = _fold(dim, events, spec, guarded, audit=False)
+    untouched = dim.join(per_key_events.select(spec.key), spec.key, "left_anti")
     # Materialised once: kept versions, new versions and their numbering all read it.
-    versions = folded.select("v.*").checkpoint(eager=True)
+    versions = folded.select(F.explode("acc.versions").alias("v")).select("v.*").checkpoint(eager=True)
 
     kept = versions.where(F.col(spec.surrogate).isNotNull())
     new = versions.where(F.col(spec.surrogate).isNull()).drop(spec.surrogate)
@@ -233,6 +265,28 @@ def scd2_merge(dim: DataFrame, stage: DataFrame, spec: DimensionSpec, guarded: b
     )
 
 
+def merge_audit(dim: DataFrame, stage: DataFrame, spec: DimensionSpec, guarded: bool = True) -> DataFrame:
+    """What a merge does with each key's latest change of each stage day.
+
+    One row per key and day: the change code, its ``updated_at`` and the
+    outcome: ``insert``, ``update``, ``delete``, ``repeat_insert`` (classic
+    rules), ``stale``, ``no_change``, ``no_active`` (nothing to close) or
+    ``unusable_code`` (a code other than I, U or D, which hides the day's
+    earlier changes of the key).
+    """
+    lineage = [c for c in schemas.SILVER_LINEAGE if c in stage.columns]
+    rows = stage.where(F.col(spec.key).isNotNull()).select(
+        spec.key, STAGE_DAY, "record_start_ts", "updated_at", "cdc_operation", *lineage)
+    latest = X.latest_per_key(rows, [spec.key, STAGE_DAY],
+                              [F.col("record_start_ts"), F.col("updated_at")] + [F.col(c) for c in lineage])
+    unusable = latest.where(~F.coalesce(F.col("cdc_operation").isin(*CHANGE_OPS), F.lit(False))).select(
+        spec.key, F.col(STAGE_DAY).alias("day"), F.col("cdc_operation").alias("op"), "updated_at",
+        F.lit("unusable_code").alias("outcome"))
+    _, folded = _fold(dim, latest_change_per_day(stage, spec), spec, guarded, audit=True)
+    applied = folded.select(spec.key, F.explode("acc.outcomes").alias("o")).select(spec.key, "o.*")
+    return applied.unionByName(unusable)
+
+
 def as_table(snapshot: DataFrame, spec: DimensionSpec) -> DataFrame:
     """A stored snapshot projected onto the dimension's declared columns."""
     return X.conform_to_table(snapshot, spec.table)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from lakeshop import schemas
 from lakeshop.functions import columns as C
 from lakeshop.functions.random import pick_weighted, uniform
-from lakeshop.operators import facts as FA
 from lakeshop.operators import profiles as PR
 from lakeshop.operators import quality as Q
 from lakeshop.operators import reports as RP
 from lakeshop.operators import retail as RT
+from lakeshop.operators import scd2
 from lakeshop.operators import sampling as SA
 from lakeshop.operators import synth as SY
 from lakeshop.operators import transforms as X
@@ -460,3 +460,31 @@ def approx_daily_buyers(spark: SparkSession, root: str) -> DataFrame:
 def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of line revenue per category."""
     return RP.approx_revenue_quantiles(_mart(spark, root))
+
+
+# ----------------------------------------------------------- merge audit
+def _audit(spark, root, which: str) -> DataFrame:
+    spec = scd2.CUSTOMER_DIM if which == "customer" else scd2.PRODUCT_DIM
+    silver = daily.silver_frame(jobs.bronze(spark, root), "customers" if which == "customer" else "products")
+    return scd2.merge_audit(scd2.empty_dimension(spark, spec), silver, spec, guarded=True)
+
+
+def dimension_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per dimension, merge day and outcome: how many keys the guarded merge
+    inserted, updated, deleted, or left alone as stale, unchanged, without an
+    active version or with an unusable change code."""
+    out = None
+    for which in ("customer", "product"):
+        a = (_audit(spark, root, which).groupBy(F.col("day").alias("ingestion_date"), "outcome")
+             .agg(F.count(F.lit(1)).cast("long").alias("keys"))
+             .select(F.lit(which).alias("dimension"), "ingestion_date", "outcome", "keys"))
+        out = a if out is None else out.unionByName(a)
+    return out
+
+
+def late_price_updates_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """Product inserts and updates the guarded merge ignored because a newer
+    change of the product had already been applied, with how late they landed."""
+    a = _audit(spark, root, "product").where((F.col("outcome") == "stale") & F.col("op").isin("I", "U"))
+    return a.select("product_id", F.col("day").alias("ingestion_date"), "op", "updated_at",
+                    F.datediff(F.col("day"), F.to_date("updated_at")).alias("lag_days"))

@@ -124,3 +124,14 @@ def test_one_day_expire_and_insert_steps_equal_the_fold(spark):
     steps = scd2.merge_one_day(dim, stage, scd2.CUSTOMER_DIM)
     fold = scd2.scd2_merge(dim, stage, scd2.CUSTOMER_DIM)
     assert _without_keys(steps, scd2.CUSTOMER_DIM) == _without_keys(fold, scd2.CUSTOMER_DIM)
+
+
+def test_merge_audit_outcomes_of_golden_case(spark):
+    got = {r.customer_id: r.outcome for r in
+           scd2.merge_audit(_dim(spark), _stage(spark), scd2.CUSTOMER_DIM, guarded=True).collect()}
+    assert got == {"A": "update", "B": "delete", "C": "no_change", "D": "no_change", "E": "stale",
+                   "F": "unusable_code", "G": "insert", "H": "no_active", "J": "insert", "L": "insert",
+                   "M": "unusable_code"}
+    classic = {r.customer_id: r.outcome for r in
+               scd2.merge_audit(_dim(spark), _stage(spark), scd2.CUSTOMER_DIM, guarded=False).collect()}
+    assert classic["C"] == "repeat_insert" and classic["E"] == "update" and classic["H"] == "no_active"
