@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lakeshop import schemas
 from lakeshop.functions import columns as C
+from lakeshop.session import materialize
 
 MART_COLUMNS = [f.name for f in schemas.SALES_MART.fields]
 
@@ -90,7 +91,7 @@ def sales_mart(orders: DataFrame, details: DataFrame, dim_product: DataFrame,
         joined = joined.withColumn("customer_id", F.col("order_customer_id"))
     elif versions == "as_of":
         # Materialised once: both lookups take their (key, day) pairs from it.
-        lines = lines.checkpoint(eager=True)
+        lines = materialize(lines)
         with_p = _attach_asof(lines, lines, "product_id", dim_product, "product_id", PRODUCT_FIELDS)
         joined = _attach_asof(with_p, lines, "order_customer_id", dim_customer, "customer_id",
                               CUSTOMER_FIELDS)

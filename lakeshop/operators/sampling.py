@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshop.functions.random import pick_weighted, uniform
+from lakeshop.session import materialize
 
 _UNITS = float(2 ** 62)
 
@@ -97,7 +98,7 @@ class WeightedItems:
         self.key = key
         self.keep = list(keep or [])
         iv = cumulative_intervals(items, key, weight).select(key, *self.keep, "_lo", "_hi")
-        iv = iv.checkpoint(eager=True)
+        iv = materialize(iv)
         stats = iv.agg(F.max("_hi").alias("t"), F.count(F.lit(1)).alias("c")).first()
         self.total = int(stats.t or 0)
         self.cells = max(1, int(stats.c or 0))
@@ -139,8 +140,8 @@ def weighted_sample_per_group(groups: DataFrame, group: str, k: str, items: Data
     """
     prepared = WeightedItems(items, key, weight)
     m = prepared.exploded.select(key).distinct().count()
-    need = (groups.select(group, F.least(F.col(k).cast("long"), F.lit(m)).alias("_need"))
-            .where(F.col("_need") > 0).checkpoint(eager=True))
+    need = materialize(groups.select(group, F.least(F.col(k).cast("long"), F.lit(m)).alias("_need"))
+                       .where(F.col("_need") > 0))
     picked = None
     short = need.withColumn("_have", F.lit(0).cast("long")).withColumn("_start", F.lit(0).cast("long"))
     for r in range(max_rounds):
@@ -151,14 +152,14 @@ def weighted_sample_per_group(groups: DataFrame, group: str, k: str, items: Data
                  .select(group, "_seq", "_u"))
         hits = prepared.pick(draws, "_u").select(group, "_seq", key)
         picked = hits if picked is None else picked.unionByName(hits)
-        picked = picked.checkpoint(eager=True)
+        picked = materialize(picked)
         firsts = picked.groupBy(group, key).agg(F.min("_seq").alias("_seq"))
         counts = firsts.groupBy(group).agg(F.count(F.lit(1)).alias("_have"))
-        short = (need.join(counts, group, "left").withColumn("_have", F.coalesce("_have", F.lit(0)))
-                 .where(F.col("_have") < F.col("_need"))
-                 .join(picked.groupBy(group).agg(F.max("_seq").alias("_start")), group, "left")
-                 .withColumn("_start", F.coalesce("_start", F.lit(0)).cast("long"))
-                 .checkpoint(eager=True))
+        short = materialize(
+            need.join(counts, group, "left").withColumn("_have", F.coalesce("_have", F.lit(0)))
+            .where(F.col("_have") < F.col("_need"))
+            .join(picked.groupBy(group).agg(F.max("_seq").alias("_start")), group, "left")
+            .withColumn("_start", F.coalesce("_start", F.lit(0)).cast("long")))
         if short.isEmpty():
             break
     else:

@@ -39,6 +39,7 @@ from pyspark.sql import types as T
 from lakeshop import schemas
 from lakeshop.functions import columns as C
 from lakeshop.operators import transforms as X
+from lakeshop.session import materialize
 
 OPENED = "change_opened_at"
 CLOSED = "change_closed_at"
@@ -211,8 +212,8 @@ def _fold(dim: DataFrame, events: DataFrame, spec: DimensionSpec, guarded: bool,
     event_struct = F.struct(STAGE_DAY, "record_start_ts", "updated_at", *[
         c for c in events.columns if c not in (STAGE_DAY, "record_start_ts", "updated_at")])
     # Materialised once: the keys it holds drive three joins with the dimension.
-    per_key_events = events.groupBy(spec.key).agg(
-        F.array_sort(F.collect_list(event_struct)).alias("_events")).checkpoint(eager=True)
+    per_key_events = materialize(events.groupBy(spec.key).agg(
+        F.array_sort(F.collect_list(event_struct)).alias("_events")))
 
     touched = dim.join(per_key_events.select(spec.key), spec.key, "left_semi")
     version_cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in vt.fields]
@@ -250,7 +251,7 @@ def scd2_merge(dim: DataFrame, stage: DataFrame, spec: DimensionSpec, guarded: b
     per_key_events, folded = _fold(dim, events, spec, guarded, audit=False)
     untouched = dim.join(per_key_events.select(spec.key), spec.key, "left_anti")
     # Materialised once: kept versions, new versions and their numbering all read it.
-    versions = folded.select(F.explode("acc.versions").alias("v")).select("v.*").checkpoint(eager=True)
+    versions = materialize(folded.select(F.explode("acc.versions").alias("v")).select("v.*"))
 
     kept = versions.where(F.col(spec.surrogate).isNotNull())
     new = versions.where(F.col(spec.surrogate).isNull()).drop(spec.surrogate)

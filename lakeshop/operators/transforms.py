@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshop.functions import columns as C
+from lakeshop.session import materialize
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str], strict: bool = True) -> DataFrame:
@@ -135,11 +136,11 @@ def number_in_order(df: DataFrame, name: str, order: list[Column]) -> DataFrame:
     checkpoint folder so both passes see the same placement, then each
     partition's rows are offset by the sizes of the partitions before it.
     """
-    sorted_df = df.orderBy(*order).select(
+    sorted_df = materialize(df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
-    ).checkpoint(eager=True)
+    ))
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")

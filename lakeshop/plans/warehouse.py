@@ -19,6 +19,7 @@ from lakeshop.operators import facts as FA
 from lakeshop.operators import mart as MA
 from lakeshop.operators import scd2
 from lakeshop.plans import storage
+from lakeshop.session import materialize
 
 
 def stage_schema(silver_columns: list[str], silver: DataFrame) -> T.StructType:
@@ -123,7 +124,7 @@ class Warehouse:
         new_rows = FA.rows_to_append(self.fact(which), silver, key, schema)
         # Materialise before appending: the new rows are computed from the
         # fact itself, which the append then changes.
-        new_rows = new_rows.checkpoint(eager=True)
+        new_rows = materialize(new_rows)
         storage.write_parquet(new_rows, self.fact_paths[which], mode="append")
 
     # mart -------------------------------------------------------------
