@@ -32,6 +32,38 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files directly in ``path`` (hidden files excluded)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(n for n in (s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+                  if not n.startswith((".", "_")))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    reader = spark.sparkContext._jvm.java.io.BufferedReader(
+        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    lines = []
+    line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
+    reader.close()
+    return "\n".join(lines)
+
+
 def join(*parts: str) -> str:
     out = parts[0].rstrip("/")
     for p in parts[1:]:
@@ -87,12 +119,24 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(join(self.root, f"snapshot={sid:08d}"))
 
-    def write(self, df: DataFrame) -> int:
+    def write(self, df: DataFrame, source: str | None = None) -> int:
+        """Write the next snapshot; ``source`` records what it was built from.
+
+        The record is written first, beside the snapshot folder: it only
+        counts once the snapshot it names has finished.
+        """
         sid = self.latest_id() + 1
+        if source is not None:
+            write_text(self.spark, join(self.root, f"source={sid:08d}"), source)
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             join(self.root, f"snapshot={sid:08d}"))
         return sid
 
+    def latest_source(self) -> str | None:
+        """What the newest finished snapshot was built from, if it recorded it."""
+        sid = self.latest_id()
+        return read_text(self.spark, join(self.root, f"source={sid:08d}")) if sid else None
+
 
 class StageTable:
     """Pending changes of a dimension, emptied once they are merged."""
@@ -110,3 +154,7 @@ class StageTable:
 
     def truncate(self) -> None:
         self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self.path)
+
+    def fingerprint(self) -> str:
+        """The stage's current data files, naming exactly what a merge consumes."""
+        return "\n".join(list_files(self.spark, self.path))

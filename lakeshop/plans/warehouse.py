@@ -98,12 +98,21 @@ class Warehouse:
                                   stage_schema(cols, silver))
 
     def merge_dimension(self, which: str, silver: DataFrame) -> int:
-        """Stage Silver changes, merge them into a new snapshot, empty the stage."""
+        """Stage Silver changes, merge the stage into a new snapshot, empty the stage.
+
+        Each snapshot records the stage files it consumed.  If a run stopped
+        after writing the snapshot but before emptying the stage, the next
+        run finds those files recorded and empties the stage first, so no
+        change is merged twice.
+        """
         spec, snaps = self.dims[which]
         stage = self.stage(which, silver)
+        left_over = stage.fingerprint()
+        if left_over and left_over == snaps.latest_source():
+            stage.truncate()
         stage.append(silver)
         merged = scd2.scd2_merge(snaps.read(), stage.read(), spec, guarded=self.guarded)
-        sid = snaps.write(merged)
+        sid = snaps.write(merged, source=stage.fingerprint())
         stage.truncate()
         return sid
 

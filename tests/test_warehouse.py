@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshop import schemas
 from lakeshop.operators import facts as FA
+from lakeshop.operators import scd2
 from lakeshop.plans import daily, jobs
 from lakeshop.plans.warehouse import Warehouse
 from lakeshop.session import workspace
@@ -43,3 +44,18 @@ def test_over_wide_value_fails_the_append(spark, small):
     empty = spark.createDataFrame([], schemas.FACT_ORDER_DETAILS)
     with pytest.raises(FA.LoadRejected):
         FA.rows_to_append(empty, lines.unionByName(wide), "order_details_id", schemas.FACT_ORDER_DETAILS)
+
+
+def test_stop_before_emptying_the_stage_merges_nothing_twice(spark, small):
+    silver = daily.silver_frame(jobs.bronze(spark, small), "customers")
+    wh = Warehouse(spark, workspace(spark, "test-stop"), guarded=False)
+    spec, snaps = wh.dims["customer"]
+    stage = wh.stage("customer", silver)
+    # A run that wrote its snapshot and stopped before emptying the stage.
+    stage.append(silver)
+    snaps.write(scd2.scd2_merge(snaps.read(), stage.read(), spec), source=stage.fingerprint())
+    before = wh.dimension("customer").count()
+    # The next run brings no new changes.
+    wh.merge_dimension("customer", silver.limit(0))
+    assert wh.dimension("customer").count() == before
+    assert stage.read().count() == 0
