@@ -488,3 +488,25 @@ def late_price_updates_dropped(spark: SparkSession, root: str) -> DataFrame:
     a = _audit(spark, root, "product").where((F.col("outcome") == "stale") & F.col("op").isin("I", "U"))
     return a.select("product_id", F.col("day").alias("ingestion_date"), "op", "updated_at",
                     F.datediff(F.col("day"), F.to_date("updated_at")).alias("lag_days"))
+
+
+def fact_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Fact lines the mart drops: their order is not in the order fact, their
+    product has no version in the guarded product dimension, or their order's
+    customer has none in the guarded customer dimension."""
+    lines = jobs.fact_order_details_frame(spark, root)
+    orders = jobs.fact_orders_frame(spark, root).select(
+        F.col("order_id").alias("_oid"), F.col("order_customer_id").alias("_cust"), F.lit(True).alias("_known_order"))
+    products = Q.known_keys(jobs.dimension_frame(spark, root, "product", guarded=True), "product_id",
+                            "_known_product")
+    customers = Q.known_keys(jobs.dimension_frame(spark, root, "customer", guarded=True), "customer_id",
+                             "_known_customer")
+    tagged = (lines.join(orders, lines["order_id"] == orders["_oid"], "left")
+              .join(products, lines["product_id"] == products["__known_product"], "left")
+              .join(customers, F.col("_cust") == customers["__known_customer"], "left"))
+    _, bad = Q.quarantine(tagged, [
+        ("unknown_order", F.col("_known_order").isNull()),
+        ("unknown_product", F.col("_known_product").isNull()),
+        ("unknown_customer", F.col("_known_order").isNotNull() & F.col("_known_customer").isNull()),
+    ])
+    return bad.select("order_details_id", "ingestion_date", "order_id", "product_id", "reasons")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeshop.operators import mart as MA
 from lakeshop.operators import scd2
+from lakeshop.plans import analytics, jobs
 
 OPEN = dt.datetime(9999, 12, 31)
 D1 = dt.datetime(2025, 1, 1)
@@ -71,3 +72,11 @@ def test_asof_pick_matches_brute_force(spark):
         before = [p for s, p in vs if s < end]
         expected[(k, d)] = before[-1] if before else vs[0][1]
     assert got == expected
+
+
+def test_asof_mart_and_orphans_partition_the_fact_lines(spark, small):
+    orphans = analytics.fact_orphans(spark, small).count()
+    mart = jobs.sales_mart_as_of_frame(spark, small)
+    lines = jobs.fact_order_details_frame(spark, small).count()
+    assert orphans + mart.count() == lines
+    assert mart.select("order_details_id").distinct().count() == mart.count()
