@@ -1,4 +1,4 @@
-"""Reading the landed feeds and reference tables from a folder of Parquet tables.
+"""Reading the landed feeds from a folder of Parquet tables.
 
 A folder holds one ``{name}.parquet`` per table.  Feeds are read with their
 declared schema so every later step sees the same names and types, whatever
