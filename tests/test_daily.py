@@ -13,6 +13,7 @@ from lakeshop.session import workspace
 
 def test_header_only_and_missing_dates_write_nothing(spark, small):
     b = jobs.bronze(spark, small)
+    # A header-only product file made up for the test, on a date with no other file.
     header = ",".join(schemas.PRODUCT_FILE_HEADER) + "\n"
     files = spark.createDataFrame([("x", dt.date(2030, 1, 2), "products_new_w00.csv", header)],
                                   "file_path string, feed_date date, batch_name string, body string")

@@ -32,6 +32,7 @@ def test_second_load_changes_no_count(spark, small):
 def test_null_key_fails_the_append(spark, small):
     wh = Warehouse(spark, workspace(spark, "test-reject"))
     orders = daily.silver_frame(jobs.bronze(spark, small), "orders")
+    # Rows made up for the test: real orders with their key blanked out.
     bad = orders.limit(3).withColumn("order_id", F.lit(None).cast("string"))
     with pytest.raises(FA.LoadRejected):
         wh.append_fact("orders", orders.unionByName(bad))
@@ -40,6 +41,7 @@ def test_null_key_fails_the_append(spark, small):
 
 def test_over_wide_value_fails_the_append(spark, small):
     lines = daily.silver_frame(jobs.bronze(spark, small), "order_details")
+    # A row made up for the test, with a product id wider than the column.
     wide = lines.limit(1).withColumn("product_id", F.lit("x" * 65)).withColumn("order_details_id", F.lit("wide-1"))
     empty = spark.createDataFrame([], schemas.FACT_ORDER_DETAILS)
     with pytest.raises(FA.LoadRejected):
