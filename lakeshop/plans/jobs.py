@@ -269,5 +269,15 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Declare the sales namespace and its tables; return their columns."""
-    return declare_warehouse(spark, "sales", workspace(spark, "warehouse-ddl"))
+    """Declare the sales namespace and its tables, load the facts of the given
+    feeds into the declared fact tables, and list every column with the
+    table's row count."""
+    catalogue = declare_warehouse(spark, "sales", workspace(spark, "warehouse-ddl"))
+    fact_orders_frame(spark, root).write.insertInto("sales.fact_orders")
+    fact_order_details_frame(spark, root).write.insertInto("sales.fact_order_details")
+    counts = None
+    for (name,) in catalogue.select("table_name").distinct().collect():
+        c = spark.table(f"sales.{name}").agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows")
+        counts = c if counts is None else counts.unionByName(c)
+    return catalogue.join(counts, "table_name", "left")

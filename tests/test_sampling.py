@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeshop.operators import retail as RT
 from lakeshop.operators import sampling as SA
+from lakeshop.plans import jobs
 
 
 def _ids(spark, n, parts):
@@ -69,3 +70,17 @@ def test_weighted_category_shares(spark):
     counts = {r.pay: r["count"] for r in got}
     for label, p in RT.PAYMENT_WEIGHTS.items():
         assert abs(counts.get(label, 0) / n - p) <= 4 * math.sqrt(p * (1 - p) / n)
+
+
+def test_repricing_stays_in_band_with_exact_counts(spark, medium):
+    records = jobs.parse_product_files(spark, medium)
+    out = RT.reprice_by_category(records, 0.05, seed=4)
+    low, high = RT.reprice_band("productCategory")
+    bad = out.where((F.col("price") < F.greatest(F.lit(1.0), F.col("old_price") * (1 + low)) - 0.005)
+                    | (F.col("price") > F.greatest(F.lit(1.0), F.col("old_price") * (1 + high)) + 0.005))
+    assert bad.count() == 0
+    current = RT.current_products_on(records).where(F.col("price").isNotNull())
+    n = {r.change_date: r["count"] for r in current.groupBy("change_date").count().collect()}
+    got = {r.change_date: r["count"] for r in out.groupBy("change_date").count().collect()}
+    assert got == {d: max(1, math.floor(c * 0.05)) for d, c in n.items()}
+    assert all(d.weekday() == 5 for d in got)
