@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from lakeshop import schemas
 
-# Timestamps in product files are written with microseconds.
-PRODUCT_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Timestamps in product files are written "yyyy-MM-dd HH:mm:ss.SSSSSS" without a
+# time zone; they are cast straight to timestamps without time zone, so the
+# session's zone never shifts them.
 
 _RAW_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in schemas.PRODUCT_FILE_HEADER]
@@ -77,8 +78,8 @@ def typed_product_records(raw: DataFrame) -> DataFrame:
         "productId", "productName", "brandName", "productDescription",
         F.expr("try_cast(price AS DOUBLE)").alias("price"),
         "productCategory", "op",
-        F.try_to_timestamp("created_at", F.lit(PRODUCT_TS_FORMAT)).cast("timestamp_ntz").alias("created_at"),
-        F.try_to_timestamp("updated_at", F.lit(PRODUCT_TS_FORMAT)).cast("timestamp_ntz").alias("updated_at"),
+        F.col("created_at").try_cast("timestamp_ntz").alias("created_at"),
+        F.col("updated_at").try_cast("timestamp_ntz").alias("updated_at"),
         "batch_id", "source", "feed_date", "batch_name",
         F.col("line_no").cast("int").alias("line_no"),
     )
