@@ -40,13 +40,15 @@ def build_session(master: str | None = None, app: str = "lakeshop", **conf) -> S
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, registering one if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session, registering one if unset.
+
+    The folder named by ``spark.checkpoint.dir`` (or set on the context) is
+    used as it is; only a session without one gets a local folder, which
+    suits a laptop or a test and is never chosen on a configured cluster.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="lakeshop-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root

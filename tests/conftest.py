@@ -13,10 +13,8 @@ from lakeshop.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app="lakeshop-tests", **{"spark.sql.shuffle.partitions": "8"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="lakeshop-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakeshop-tests-"))
     yield session
 
 
