@@ -98,7 +98,7 @@ def _quarantine_job(spark, name: str, good: DataFrame, bad: DataFrame, feed: str
     bad_path = storage.join(base, "quarantine")
     storage.write_parquet(bad.select(*columns), bad_path, partition_by=["feed_date"], overwrite="static")
     daily.write_silver(daily.silver_frame(_good_bronze(feed, good), feed), storage.join(base, "silver", feed), feed)
-    return spark.read.parquet(bad_path).select(*columns)
+    return storage.read_as(spark, bad_path, bad.select(*columns).schema)
 
 
 def _good_bronze(feed: str, good: DataFrame) -> daily.Bronze:

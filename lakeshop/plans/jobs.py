@@ -45,9 +45,10 @@ def _silver_job(spark: SparkSession, root: str, feed: str, columns: list[str]) -
     silver_root = workspace(spark, f"silver-{feed}")
     daily.run_daily(spark, bronze(spark, root), silver_root, feeds=[feed])
     path = storage.join(silver_root, feed)
+    expected = daily.silver_frame(bronze(spark, root), feed).select(*columns)
     if not storage.exists(spark, path):
-        return daily.silver_frame(bronze(spark, root), feed).select(*columns).limit(0)
-    return daily.read_silver(spark, silver_root, feed).select(*columns)
+        return expected.limit(0)
+    return storage.read_as(spark, path, expected.schema)
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +97,8 @@ def rerun_day_idempotent(spark: SparkSession, root: str) -> DataFrame:
         path = storage.join(silver_root, feed)
         if not storage.exists(spark, path):
             continue
-        c = (spark.read.parquet(path).groupBy("ingestion_date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+        c = (spark.read.parquet(path).groupBy(F.col("ingestion_date").cast("date").alias("ingestion_date"))
+             .agg(F.count(F.lit(1)).cast("long").alias("rows"))
              .select(F.lit(feed).alias("feed"), "ingestion_date", "rows"))
         out = c if out is None else out.unionByName(c)
     return out
@@ -154,7 +156,8 @@ def run_initial_load(spark: SparkSession, root: str) -> DataFrame:
     daily.run_daily(spark, b, silver_root, days=[day], feeds=["customers", "products"])
     out = []
     for feed, landed in (("customers", landed_customers), ("products", landed_products)):
-        silver = daily.read_silver(spark, silver_root, feed).where(F.col("ingestion_date") == F.lit(day).cast("date"))
+        silver = daily.read_silver(spark, silver_root, feed).where(
+            F.col("ingestion_date").cast("date") == F.lit(day).cast("date"))
         out.append(spark.range(1).select(
             F.lit(feed).alias("feed"),
             landed.select(F.count(F.lit(1)).cast("long")).scalar().alias("bronze_rows"),
@@ -252,7 +255,7 @@ def sales_mart_as_of(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, workspace(spark, "mart"))
     storage.write_parquet(_mart(spark, root, "as_of"), wh.mart_path, partition_by=["order_year"],
                           overwrite="static")
-    return wh.mart().select(*MA.MART_COLUMNS)
+    return storage.read_as(spark, wh.mart_path, schemas.SALES_MART)
 
 
 def sales_mart_as_of_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ be one at a time; there is no transaction across tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -94,6 +95,16 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def read_as(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a (partitioned) Parquet table as ``schema``: those columns, those types.
+
+    Partition columns come back from folder names by type inference; casting
+    them here keeps results typed whatever the session's inference settings.
+    """
+    df = spark.read.parquet(path)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class SnapshotTable:
     """A table kept as numbered, immutable snapshots."""
 
