@@ -6,8 +6,6 @@ whole-stage code generation and run on executors.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -153,9 +151,6 @@ def calendar(start: str, end: str, name: str = "day"):
     return F.explode(F.sequence(date_literal(start), date_literal(end), F.expr("INTERVAL 1 DAY"))).alias(name)
 
 
-def days_between(start: str, end: str) -> int:
-    return (_dt.date.fromisoformat(end) - _dt.date.fromisoformat(start)).days
-
 
 def split_name(name) -> tuple[Column, Column]:
     """First and second piece of a name split at every single space."""

@@ -7,7 +7,7 @@ parallel and the same seed gives the same table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,6 @@ class Rule:
     median: float = 1.0
     sigma: float = 0.5
     of: str = ""
-    extra: dict = field(default_factory=dict)
 
 
 def _array(values) -> Column:
@@ -85,9 +84,9 @@ def _column(rule: Rule, seed: int) -> Column:
     raise ValueError(f"unknown rule kind {rule.kind!r}")
 
 
-def synthesize_table(spark: SparkSession, n: int | Column, rules: list[Rule], seed: int) -> DataFrame:
+def synthesize_table(spark: SparkSession, n: int, rules: list[Rule], seed: int) -> DataFrame:
     """``n`` rows numbered from 1 in column ``row``, one column per rule, in order."""
-    df = spark.range(1, n + 1).select(F.col("id").alias("row")) if isinstance(n, int) else n
+    df = spark.range(1, n + 1).select(F.col("id").alias("row"))
     for rule in rules:
         df = df.withColumn(rule.name, _column(rule, seed))
     return df

@@ -11,7 +11,6 @@ per date, because every derived value depends only on a row and its date.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -188,9 +187,6 @@ def empty_run_dates(product_files: DataFrame, records: DataFrame, start: str) ->
                     .otherwise(F.lit("empty")).alias("reason")))
 
 
-def as_date(d) -> _dt.date:
-    return d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d))
-
 
 def skip_empty_batch(df: DataFrame, sink: str | None = None) -> bool:
     """True when the batch has no rows, so its sink must stay untouched."""

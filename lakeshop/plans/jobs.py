@@ -36,9 +36,6 @@ def parse_product_files(spark: SparkSession, root: str) -> DataFrame:
     return PF.parse_product_files(tables.product_files(spark, root))
 
 
-def product_records(spark: SparkSession, root: str) -> DataFrame:
-    return parse_product_files(spark, root)
-
 
 # ----------------------------------------------------------------- silver
 def _silver_job(spark: SparkSession, root: str, feed: str, columns: list[str]) -> DataFrame:

@@ -10,8 +10,6 @@ files.
 
 from __future__ import annotations
 
-import csv
-import io
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,11 +64,6 @@ def _record_splitter(header_cols: list[str], out_cols: list[str]):
     return split
 
 
-def split_csv_records(body: str | None) -> tuple[list[str], list[list[str]]]:
-    """Header and data records of one CSV text; blank lines are not records."""
-    rows = [r for r in csv.reader(io.StringIO(body or "", newline="")) if r]
-    return (rows[0], rows[1:]) if rows else ([], [])
-
 
 def typed_product_records(raw: DataFrame) -> DataFrame:
     """Apply the product feed's declared types to string records."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeshop.functions import columns as C
 from lakeshop.operators import retail as RT
+from lakeshop.operators import synth as SY
 
 
 def test_split_name(spark):
@@ -70,3 +71,24 @@ def test_email_and_label_builders(spark):
     brand, label = C.product_label("c", "cat", "w")
     r = df.select(C.email_from_name("n", "s", "d").alias("e"), brand.alias("b"), label.alias("l")).first()
     assert (r.e, r.b, r.l) == ("asha.raokumar12@x.example", "Kair", "Kair Books Gorgor")
+
+
+def test_synthesize_table_follows_its_rules(spark):
+    rules = [
+        SY.Rule("id", "id", prefix="customer:"),
+        SY.Rule("segment", "split", values=("a", "b", "c")),
+        SY.Rule("phone", "digits", prefix="9", size=9),
+        SY.Rule("signup", "date_offset", start="2025-01-01", mean=30.0, cap=364),
+        SY.Rule("category", "pick", values=tuple(c[0] for c in RT.CATEGORY_PRICES)),
+        SY.Rule("price", "category_price", of="category"),
+    ]
+    rows = SY.synthesize_table(spark, 3000, rules, seed=1).collect()
+    assert len(rows) == 3000 and len({r.id for r in rows}) == 3000
+    assert rows[0].id == str(uuid.uuid5(uuid.NAMESPACE_OID, "customer:1"))
+    assert {r.segment for r in rows} == {"a", "b", "c"}
+    assert all(len(r.phone) == 10 and r.phone.isdigit() for r in rows)
+    assert all(dt.date(2025, 1, 1) <= r.signup <= dt.date(2025, 12, 31) for r in rows)
+    ranges = {c[0]: (c[1], c[2]) for c in RT.CATEGORY_PRICES}
+    assert all(ranges[r.category][0] - 1 <= r.price <= ranges[r.category][1] - 1 for r in rows)
+    again = SY.synthesize_table(spark, 3000, rules, seed=1).collect()
+    assert sorted(rows) == sorted(again)
