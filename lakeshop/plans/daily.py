@@ -12,6 +12,8 @@ per date, because every derived value depends only on a row and its date.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,13 +162,27 @@ def run_daily(spark: SparkSession, bronze: Bronze, silver_root: str, days: Itera
     whether the feed wrote Silver for that date.
     """
     b = bronze.restrict(days)
+    results = run_concurrently([lambda f=feed: run_feed(spark, b, f, silver_root) for feed in feeds])
     out = None
-    for feed in feeds:
-        c = run_feed(spark, b, feed, silver_root)
+    for c in results:
         out = c if out is None else out.unionByName(c)
     return out
 
 
+def run_concurrently(tasks: list[Callable]) -> list:
+    """Run independent Spark actions at the same time from one session.
+
+    Each task submits its own jobs; the scheduler shares the executors among
+    them, so small jobs stop waiting on each other.  Results come back in
+    task order and the first failure is raised.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def read_silver(spark: SparkSession, silver_root: str, feed: str) -> DataFrame:
     return spark.read.parquet(storage.join(silver_root, feed))
 

@@ -19,6 +19,7 @@ from lakeshop.operators import facts as FA
 from lakeshop.operators import mart as MA
 from lakeshop.operators import scd2
 from lakeshop.plans import storage
+from lakeshop.plans.daily import run_concurrently
 from lakeshop.session import materialize
 
 
@@ -152,11 +153,14 @@ class Warehouse:
     # the whole load ---------------------------------------------------
     def load(self, customers: DataFrame, products: DataFrame, orders: DataFrame,
              order_details: DataFrame, versions: str = "as_of") -> None:
-        """Merge both dimensions, append both facts, refresh the mart."""
-        self.merge_dimension("customer", customers)
-        self.merge_dimension("product", products)
-        self.append_fact("orders", orders)
-        self.append_fact("order_details", order_details)
+        """Merge both dimensions and append both facts (independent, so at the
+        same time), then refresh the mart from all four."""
+        run_concurrently([
+            lambda: self.merge_dimension("customer", customers),
+            lambda: self.merge_dimension("product", products),
+            lambda: self.append_fact("orders", orders),
+            lambda: self.append_fact("order_details", order_details),
+        ])
         self.refresh_mart(versions)
 
     def counts(self) -> DataFrame:
