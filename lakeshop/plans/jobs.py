@@ -231,10 +231,13 @@ def load_fact_order_details(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- mart
 def _mart(spark: SparkSession, root: str, versions: str) -> DataFrame:
     guarded = versions != "all"
-    return MA.sales_mart(
-        fact_orders_frame(spark, root), fact_order_details_frame(spark, root),
-        dimension_frame(spark, root, "product", guarded),
-        dimension_frame(spark, root, "customer", guarded), versions)
+    # The two dimensions are independent; their merges run at the same time.
+    products, customers = daily.run_concurrently([
+        lambda: dimension_frame(spark, root, "product", guarded),
+        lambda: dimension_frame(spark, root, "customer", guarded),
+    ])
+    return MA.sales_mart(fact_orders_frame(spark, root), fact_order_details_frame(spark, root),
+                         products, customers, versions)
 
 
 def sales_mart_all_versions(spark: SparkSession, root: str) -> DataFrame:
