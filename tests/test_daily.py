@@ -48,3 +48,17 @@ def test_orders_files_sorted_newest_first(spark, small):
     for dates in by_file.values():
         present = [d for d in dates if d is not None]
         assert present == sorted(present, reverse=True)
+
+
+def test_concurrent_runs_keep_order_and_raise_failures():
+    assert daily.run_concurrently([lambda: 1, lambda: 2, lambda: 3]) == [1, 2, 3]
+
+    def boom():
+        raise ValueError("stop")
+
+    try:
+        daily.run_concurrently([lambda: 1, boom])
+    except ValueError as e:
+        assert str(e) == "stop"
+    else:
+        raise AssertionError("failure was swallowed")
