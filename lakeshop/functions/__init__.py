@@ -1,0 +1 @@
+"""Column expressions and seeded random values shared by the operators."""

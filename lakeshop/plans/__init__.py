@@ -1,0 +1 @@
+"""Jobs: the daily run, warehouse storage and loads, and the job catalogue."""
