@@ -22,7 +22,8 @@ SMALL_BUCKET = 16
 SEEDS = (11, 12, 13, 14)
 # Each seed gives a least and a greatest hash; a band is two of these eight values.
 BANDS = ((0, 1), (2, 3), (4, 5), (6, 7), (1, 2), (5, 6))
-WORD_SHINGLES = r"(?s)(?=(\S.{0,11}))\S{1,12}"
+# Full twelve characters: the shorter ends of lines are too common to tell lines apart.
+WORD_SHINGLES = r"(?s)(?=(\S.{11}))\S{1,12}"
 ALL_SHINGLES = r"(?s)(?=(.{5}))"
 
 
@@ -66,58 +67,58 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def _candidates(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs that share a band: all of small buckets, and members with their large bucket."""
-    members = distinct.select("id", F.explode(F.array(*[f"band{n}" for n in range(len(BANDS))])).alias("bucket"))
-    shared = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("leader"))
+    """Pairs that share a band: all of small buckets, and members with their large bucket.
+
+    A bucket's leader is its most copied line, which most others are likely to
+    derive from.
+    """
+    members = distinct.select("id", "copies", F.explode(F.array(*[f"band{n}" for n in range(len(BANDS))])).alias("bucket"))
+    shared = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.max_by("id", "copies").alias("leader"))
               .where("n > 1"))
-    members = _stored(members.join(shared, "bucket"), "line-buckets")
+    members = _stored(members.drop("copies").join(shared, "bucket"), "line-buckets")
     small = members.where(F.col("n") <= SMALL_BUCKET).select("bucket", "id")
     pairs = (small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "bucket")
              .where("a < b").select("a", "b"))
     return pairs, members.where(F.col("n") > SMALL_BUCKET)
 
 
-def _with_similarity(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Exact Jaccard similarity of the pairs' shingle sets."""
-    both = (pairs.join(shingles.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(shingles.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    return both.select("a", "b", (common / (F.size("x") + F.size("y") - common)).alias("similarity"))
+def _with_similarity(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Exact Jaccard similarity of the shingle sets of the pairs' lines."""
+    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"))
+    x, y = (F.regexp_extract_all(side, F.lit(ALL_SHINGLES), F.lit(1)) for side in ("x", "y"))
+    sets = both.select("a", "b", x.alias("x"), y.alias("y"))
+    return sets.select("a", "b", (F.size(F.array_intersect("x", "y")) / F.size(F.array_union("x", "y")))
+                       .alias("similarity"))
 
 
 def _similar_pairs(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Links that connect all similar lines that share a band.
 
-    In a bucket of many lines each is compared with the first.  Those unlike
-    the first are then compared with the lines that can be similar to them:
-    Jaccard distance is a metric, so a line much closer to the first than they
+    In a bucket of many lines each is compared with its leader.  Those unlike
+    it are then compared with the lines that can be similar to them:
+    Jaccard distance is a metric, so a line much closer to the leader than they
     are cannot.
     """
     pairs, large = _candidates(distinct)
-    stars = large.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
+    stars = large.where("id <> leader").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
     pairs = _stored(pairs.union(stars).distinct(), "line-pairs")
     used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    places = used.join(distinct.select("id", "place"), "id")
-    wanted = (places.select("id", F.floor(F.col("place") / F.lit(10_000_000_000)).cast("long").alias("doc_id"),
-                            "place"))
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    shingles = F.array_distinct(F.transform(
-        F.regexp_extract_all("line", F.lit(ALL_SHINGLES), F.lit(1)), lambda s: F.xxhash64(s)))
-    sets = _stored(_lines(texts).join(wanted.select("id", "place"), "place")
-                   .dropDuplicates(["id"]).select("id", shingles.alias("shingles")), "line-shingles")
-    compared = _stored(_with_similarity(pairs, sets), "line-similarity")
+    wanted = used.join(distinct.select("id", "place"), "id")
+    texts = _stored(_lines(docs).select("place", "line").join(wanted, "place").select("id", "line"), "line-texts")
+    compared = _stored(_with_similarity(pairs, texts), "line-similarity")
     similar = compared.where(F.col("similarity") >= SIMILARITY).select("a", "b")
     if not large.isEmpty():
-        to_first = (large.where("id <> leader")
-                    .join(compared.select(F.col("a").alias("leader"), F.col("b").alias("id"), "similarity"),
-                          ["leader", "id"]).select("bucket", "id", "similarity"))
-        unlike = to_first.where(F.col("similarity") < SIMILARITY)
-        others = to_first.select("bucket", F.col("id").alias("b"), F.col("similarity").alias("near"))
+        to_leader = (large.where("id <> leader")
+                    .select("bucket", "id", F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
+                    .join(compared, ["a", "b"]).select("bucket", "id", "similarity"))
+        unlike = to_leader.where(F.col("similarity") < SIMILARITY)
+        others = to_leader.select("bucket", F.col("id").alias("b"), F.col("similarity").alias("near"))
         rest = (unlike.select("bucket", F.col("id").alias("a"), "similarity").join(others, "bucket")
                 .where(F.col("near") - F.col("similarity") <= 1 - SIMILARITY)
                 .where((F.col("a") < F.col("b")) | (F.col("near") >= SIMILARITY))
                 .select("a", "b").where("a <> b").distinct())
-        similar = similar.union(_with_similarity(rest, sets).where(F.col("similarity") >= SIMILARITY).select("a", "b"))
+        similar = similar.union(_with_similarity(rest, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b"))
     return similar
 
 
