@@ -32,7 +32,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 CHUNKS = re.compile(rb"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
 OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
 SHORT_WORD = 32
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 NEVER = 1 << 30
 
 

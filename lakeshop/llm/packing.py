@@ -30,7 +30,7 @@ END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
 SHARD_TOKENS = 4 << 20
 ATTENTION_SHARE = 1 / 4096
-REMEMBERED = 400_000
+REMEMBERED = 1_200_000
 # Words that lower-casing alone normalises and that hold no special token.
 PLAIN = re.compile("[!-;=-~\xa1-\xac\xae-\u012f\u0131-\u017e]+")
 # The parts into which this kind of tokenizer splits a word.
