@@ -132,43 +132,37 @@ def weighted_sample(spark, items: DataFrame, key: str, weight: str, n: int, seed
 
 
 def weighted_sample_per_group(groups: DataFrame, group: str, k: str, items: DataFrame, key: str,
-                              weight: str, seed: int, max_rounds: int = 32) -> DataFrame:
+                              weight: str, seed: int) -> DataFrame:
     """Per group, ``min(k, m)`` distinct items drawn successively by weight.
 
     Each round draws with replacement for the groups still short; a group's
-    picks are its first distinct items in draw order.
+    picks are its first distinct items in draw order.  Only short groups go on
+    to the next round, which draws twice as often, so that even a rare item
+    comes up after few rounds.
     """
     prepared = WeightedItems(items, key, weight)
     m = prepared.exploded.select(key).distinct().count()
-    need = materialize(groups.select(group, F.least(F.col(k).cast("long"), F.lit(m)).alias("_need"))
-                       .where(F.col("_need") > 0))
-    picked = None
-    short = need.withColumn("_have", F.lit(0).cast("long")).withColumn("_start", F.lit(0).cast("long"))
-    for r in range(max_rounds):
-        # Enough draws that most groups finish in one round; short groups draw again.
-        per_round = (F.col("_need") - F.col("_have")) * 2 + 4
-        draws = (short.withColumn("_seq", F.explode(F.sequence(F.col("_start") + 1, F.col("_start") + per_round)))
-                 .withColumn("_u", uniform(seed, "per-group-draw", group, "_seq"))
-                 .select(group, "_seq", "_u"))
-        hits = prepared.pick(draws, "_u").select(group, "_seq", key)
-        picked = hits if picked is None else picked.unionByName(hits)
-        picked = materialize(picked)
-        firsts = picked.groupBy(group, key).agg(F.min("_seq").alias("_seq"))
-        counts = firsts.groupBy(group).agg(F.count(F.lit(1)).alias("_have"))
-        short = materialize(
-            need.join(counts, group, "left").withColumn("_have", F.coalesce("_have", F.lit(0)))
-            .where(F.col("_have") < F.col("_need"))
-            .join(picked.groupBy(group).agg(F.max("_seq").alias("_start")), group, "left")
-            .withColumn("_start", F.coalesce("_start", F.lit(0)).cast("long")))
-        if short.isEmpty():
-            break
-    else:
-        raise RuntimeError("weighted_sample_per_group: groups still short after all rounds")
-    firsts = picked.groupBy(group, key).agg(F.min("_seq").alias("_seq"))
+    short = materialize(groups.select(group, F.least(F.col(k).cast("long"), F.lit(m)).alias("_need"))
+                        .where(F.col("_need") > 0))
     order = Window.partitionBy(group).orderBy("_seq")
-    return (firsts.withColumn("pick", F.row_number().over(order))
-            .join(need, group).where(F.col("pick") <= F.col("_need"))
-            .select(group, F.col("pick").cast("int"), key))
+    held, complete, drawn, times = None, None, F.lit(0).cast("long"), 2
+    while True:
+        until = drawn + F.col("_need") * times + 4
+        draws = (short.withColumn("_seq", F.explode(F.sequence(drawn + 1, until)))
+                 .withColumn("_u", uniform(seed, "per-group-draw", group, "_seq"))
+                 .select(group, "_need", "_seq", "_u"))
+        hits = prepared.pick(draws, "_u").select(group, "_need", "_seq", key)
+        hits = hits if held is None else held.unionByName(hits)
+        firsts = hits.groupBy(group, "_need", key).agg(F.min("_seq").alias("_seq"))
+        picked = materialize(firsts.withColumn("_have", F.count(F.lit(1)).over(Window.partitionBy(group))))
+        finished = (picked.where(F.col("_have") >= F.col("_need")).withColumn("pick", F.row_number().over(order))
+                    .where(F.col("pick") <= F.col("_need")).select(group, F.col("pick").cast("int"), key))
+        complete = finished if complete is None else complete.unionByName(finished)
+        held = picked.where(F.col("_have") < F.col("_need")).drop("_have")
+        short = held.select(group, "_need").distinct()
+        if held.isEmpty():
+            return complete
+        drawn, times = until, times * 2
 
 
 def assign_weighted_category(df: DataFrame, key: str, weights: dict, name: str, seed: int) -> DataFrame:

@@ -47,7 +47,9 @@ def create_warehouse(spark: SparkSession, database: str, location: str) -> DataF
 
     Tables are Parquet tables at fixed locations under ``location``.  Spark
     tables carry no key constraints; keys, NOT NULL and widths are enforced
-    by the load's checks, and are listed in the returned catalogue.
+    by the load's checks, and are listed in the returned catalogue.  Tables
+    that an earlier call declared are declared anew; a table of the same name
+    that was made otherwise raises ``ValueError`` and is left alone.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{storage.join(location, database)}'")
     stage_extra = [T.StructField("stage_seq", T.LongType(), False)]
@@ -59,9 +61,13 @@ def create_warehouse(spark: SparkSession, database: str, location: str) -> DataF
     rows = []
     for name, (schema, key) in decl.items():
         cols = ", ".join(f"`{f.name}` {_ddl_type(f)}" for f in schema.fields)
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            made_by = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {database}.{name}").collect()}
+            if made_by.get("declared_by") != "lakeshop":
+                raise ValueError(f"{database}.{name} exists and was not declared by this function")
+            spark.sql(f"DROP TABLE {database}.{name}")
         spark.sql(f"CREATE TABLE {database}.{name} ({cols}) USING parquet "
-                  f"LOCATION '{storage.join(location, database, name)}'")
+                  f"LOCATION '{storage.join(location, database, name)}' TBLPROPERTIES ('declared_by' = 'lakeshop')")
         for i, f in enumerate(schema.fields, start=1):
             width = schemas.width_of(f.name) if isinstance(f.dataType, T.StringType) else None
             rows.append((name, i, f.name, _ddl_type(f), f.nullable and f.name != key,
@@ -104,14 +110,26 @@ class Warehouse:
         Each snapshot records the stage files it consumed.  If a run stopped
         after writing the snapshot but before emptying the stage, the next
         run finds those files recorded and empties the stage first, so no
-        change is merged twice.
+        change is merged twice.  Guarded merges also record which file
+        batches a snapshot holds and skip them if they are brought again.
         """
         spec, snaps = self.dims[which]
+        batches = ["ingestion_date", "batch_name"]
+        remembered = self.guarded and set(batches) <= set(silver.columns)
+        merged_path = storage.join(self.root, f"merged_batches_{which}")
+        if remembered:
+            schema = silver.select(*batches).schema.add("snapshot", T.LongType())
+            merged_before = storage.read_parquet(self.spark, merged_path, schema)
+            silver = silver.join(merged_before.where(F.col("snapshot") <= snaps.latest_id()).select(*batches).distinct(),
+                                 batches, "left_anti")
         stage = self.stage(which, silver)
         left_over = stage.fingerprint()
         if left_over and left_over == snaps.latest_source():
             stage.truncate()
         stage.append(silver)
+        if remembered:
+            stage.read().select(*batches).distinct().coalesce(1).write.mode("overwrite").parquet(
+                storage.join(merged_path, f"snapshot={snaps.latest_id() + 1}"))
         merged = scd2.scd2_merge(snaps.read(), stage.read(), spec, guarded=self.guarded)
         sid = snaps.write(merged, source=stage.fingerprint())
         stage.truncate()

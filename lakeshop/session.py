@@ -44,10 +44,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The folder named by ``spark.checkpoint.dir`` (or set on the context) is
     used as it is; only a session without one gets a local folder, which
-    suits a laptop or a test and is never chosen on a configured cluster.
+    suits a laptop or a test.  On a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="lakeshop-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

@@ -43,9 +43,10 @@ def _record_splitter(header_cols: list[str], out_cols: list[str]):
 
         import pandas as pd
 
+        csv.field_size_limit(2 ** 31 - 1)  # descriptions may have any length
         for pdf in batches:
-            out = {c: [] for c in out_cols}
             for body, feed_date, batch_name in zip(pdf["body"], pdf["feed_date"], pdf["batch_name"]):
+                out = {c: [] for c in out_cols}
                 rows = [r for r in csv.reader(io.StringIO(body or "", newline="")) if r]
                 if not rows:
                     continue
@@ -58,8 +59,8 @@ def _record_splitter(header_cols: list[str], out_cols: list[str]):
                     out["feed_date"].append(feed_date)
                     out["batch_name"].append(batch_name)
                     out["line_no"].append(n)
-            if out["line_no"]:
-                yield pd.DataFrame(out, columns=out_cols)
+                if out["line_no"]:
+                    yield pd.DataFrame(out, columns=out_cols)
 
     return split
 

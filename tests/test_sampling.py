@@ -84,3 +84,11 @@ def test_repricing_stays_in_band_with_exact_counts(spark, medium):
     got = {r.change_date: r["count"] for r in out.groupBy("change_date").count().collect()}
     assert got == {d: max(1, math.floor(c * 0.05)) for d, c in n.items()}
     assert all(d.weekday() == 5 for d in got)
+
+
+def test_weighted_sample_per_group_takes_every_item_if_asked(spark):
+    """One rare product among few, and as many picks as there are products."""
+    items = spark.createDataFrame([("cheap", 500.0), ("usual", 400.0), ("rare", 1.0)], "k string, w double")
+    groups = spark.range(200).select(F.col("id").cast("string").alias("g"), F.lit(3).alias("n"))
+    picks = SA.weighted_sample_per_group(groups, "g", "n", items, "k", "w", seed=2).collect()
+    assert len(picks) == 600 and len({(r.g, r.k) for r in picks}) == 600 and len({(r.g, r.pick) for r in picks}) == 600

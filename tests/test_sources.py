@@ -7,6 +7,7 @@ import datetime as dt
 import io
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshop import schemas
 from lakeshop.plans import jobs
@@ -78,3 +79,21 @@ def test_bronze_round_trip_of_awkward_rows(spark):
     back = BZ.read_bronze(spark, root, "customers", fields)
     cols = fields.fieldNames() + ["feed_date", "batch_name"]
     assert sorted(back.select(*cols).collect()) == sorted(df.select(*cols).unionByName(other.select(*cols)).collect())
+
+
+def test_texts_that_look_like_the_null_mark_survive(spark, tmp_path):
+    texts = [None, "", "\\N", "\\\\N", "N", "a\\N"]
+    fields = T.StructType([T.StructField("address", T.StringType()), T.StructField("line_no", T.IntegerType())])
+    df = spark.createDataFrame([(t, i, "b1") for i, t in enumerate(texts)], "address string, line_no int, batch_name string")
+    df = df.withColumn("feed_date", F.lit("2025-01-01").cast("date"))
+    BZ.write_bronze(df, str(tmp_path), "customers", fields.fieldNames())
+    back = BZ.read_bronze(spark, str(tmp_path), "customers", fields).orderBy("line_no").collect()
+    assert [r.address for r in back] == texts
+
+
+def test_a_very_long_description_is_parsed(spark):
+    header = ",".join(schemas.PRODUCT_FILE_HEADER)
+    line = ",".join("x" * 1_000_000 if c == "productDescription" else "" for c in schemas.PRODUCT_FILE_HEADER)
+    files = spark.createDataFrame([("2025-01-01", "made-up", f"{header}\n{line}\n")], "feed_date string, batch_name string, body string")
+    parsed = PF.parse_product_files(files.withColumn("feed_date", F.col("feed_date").cast("date"))).collect()
+    assert [len(r.productDescription) for r in parsed] == [1_000_000]

@@ -61,3 +61,37 @@ def test_stop_before_emptying_the_stage_merges_nothing_twice(spark, small):
     wh.merge_dimension("customer", silver.limit(0))
     assert wh.dimension("customer").count() == before
     assert stage.read().count() == 0
+
+
+def test_repeated_changes_leave_every_row_as_it_was(spark, small):
+    """A late change after a no-op update with a later stamp, then all three again."""
+    silver = daily.silver_frame(jobs.bronze(spark, small), "customers")
+    base = silver.where("cdc_operation = 'I'").limit(1).withColumn("customer_id", F.lit("made-up"))
+
+    def change(day, email, stamp, op):
+        at = F.lit(f"2025-03-{stamp:02d} 08:00:00").cast("timestamp_ntz")
+        return base.withColumns({
+            "ingestion_date": F.lit(f"2025-03-{day:02d}").cast("date"), "batch_name": F.lit(f"made-up-{day}"),
+            "cust_email": F.lit(email), "cdc_operation": F.lit(op), "updated_at": at, "record_start_ts": at})
+
+    wh = Warehouse(spark, workspace(spark, "test-repeat"))
+    days = [change(10, "a@example.com", 1, "I"), change(11, "a@example.com", 9, "U"), change(12, "b@example.com", 5, "U")]
+    for day in days:
+        wh.merge_dimension("customer", day)
+    first = sorted(map(str, wh.dimension("customer").collect()))
+    assert len(first) == 2
+    for day in days:
+        wh.merge_dimension("customer", day)
+    assert sorted(map(str, wh.dimension("customer").collect())) == first
+
+
+def test_foreign_tables_are_left_alone(spark, tmp_path):
+    from lakeshop.plans.warehouse import create_warehouse
+    create_warehouse(spark, "made_up_sales", str(tmp_path))
+    assert create_warehouse(spark, "made_up_sales", str(tmp_path)).count() > 0
+    spark.sql("DROP TABLE made_up_sales.fact_orders")
+    spark.sql("CREATE TABLE made_up_sales.fact_orders (mine int) USING parquet")
+    with pytest.raises(ValueError):
+        create_warehouse(spark, "made_up_sales", str(tmp_path))
+    assert spark.table("made_up_sales.fact_orders").columns == ["mine"]
+    spark.sql("DROP DATABASE made_up_sales CASCADE")
