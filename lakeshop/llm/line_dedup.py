@@ -117,8 +117,15 @@ def _similar_pairs(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         rest = (unlike.select("bucket", F.col("id").alias("a"), "similarity").join(others, "bucket")
                 .where(F.col("near") - F.col("similarity") <= 1 - SIMILARITY)
                 .where((F.col("a") < F.col("b")) | (F.col("near") >= SIMILARITY))
-                .select("a", "b").where("a <> b").distinct())
-        similar = similar.union(_with_similarity(rest, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b"))
+                .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        # Lines that other links connect already need no comparison.
+        groups = connected_components(similar)
+        for side in ("a", "b"):
+            rest = rest.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")),
+                             side, "left")
+        rest = _stored(rest.where("coalesce(a_group, a) <> coalesce(b_group, b)").select("a", "b"), "line-rest")
+        more = _with_similarity(rest, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b")
+        similar = groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more)
     return similar
 
 
