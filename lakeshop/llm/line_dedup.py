@@ -4,7 +4,8 @@ Lines are compared by their characters.  Equal lines are first reduced to one
 row.  Each distinct line gets MinHash values over character shingles taken at
 its word starts; lines that agree in a band of two values are candidates, and
 a pair counts if the exact Jaccard similarity of all their five-character
-shingles is at least ``SIMILARITY``.  Union-find over these pairs gives groups
+shingles is at least ``SIMILARITY``.  Pairs whose shingle counts and parity bits
+prove them to be less similar are left out before their texts are compared.  Union-find over these pairs gives groups
 of lines, of which the first in document order stays.
 """
 
@@ -19,12 +20,14 @@ from lakeshop.session import workspace
 SIMILARITY = 0.8
 LEAST_CHARS = 20
 SMALL_BUCKET = 16
-SEEDS = (11, 12, 13, 14)
-# Each seed gives a least and a greatest hash; a band is two of these eight values.
+# Hashes are compared after an XOR with each of these.  The least and the greatest
+# then lie in eight different parts of the hash range; a band is two of these values.
+TURNS = (0, 1 << 61, 2 << 61, 3 << 61)
 BANDS = ((0, 1), (2, 3), (4, 5), (6, 7), (1, 2), (5, 6))
 # Full twelve characters: the shorter ends of lines are too common to tell lines apart.
 WORD_SHINGLES = r"(?s)(?=(\S.{11}))\S{1,12}"
 ALL_SHINGLES = r"(?s)(?=(.{5}))"
+PARITY_WORDS = 8
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -43,23 +46,20 @@ def _lines(docs: DataFrame) -> DataFrame:
                     F.xxhash64("line").alias("h1"), F.xxhash64("line", F.lit(1)).alias("h2")))
 
 
-def _hashes(seed: int) -> Column:
-    return F.transform("shingles", lambda s: F.xxhash64(s, F.lit(seed)))
-
-
-def _band_keys() -> list[Column]:
-    values = [F.col(side)[i] for i in range(len(SEEDS)) for side in ("low", "high")]
-    return [F.xxhash64(F.lit(n), values[a], values[b]).alias(f"band{n}") for n, (a, b) in enumerate(BANDS)]
+def _turned(turn: int) -> Column:
+    return F.transform("hashes", lambda h: h.bitwiseXOR(F.lit(turn))) if turn else F.col("hashes")
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
     """One row for each distinct line: ``id``, first place, copies and band keys."""
     shingles = F.regexp_extract_all("line", F.lit(WORD_SHINGLES), F.lit(1))
-    hashed = F.array(*[_hashes(seed) for seed in SEEDS])
-    signed = (lines.withColumn("shingles", shingles).withColumn("hashes", hashed)
-              .withColumn("low", F.transform("hashes", F.array_min))
-              .withColumn("high", F.transform("hashes", F.array_max))
-              .select("h1", "h2", "place", *_band_keys()))
+    hashed = lines.select("h1", "h2", "place", F.transform(shingles, lambda s: F.xxhash64(s)).alias("hashes"))
+    turned = [_turned(turn) for turn in TURNS]
+    values = hashed.select("h1", "h2", "place", *[
+        value(hashes).alias(f"value{2 * n + m}")
+        for n, hashes in enumerate(turned) for m, value in enumerate((F.array_min, F.array_max))])
+    signed = values.select("h1", "h2", "place", *[
+        F.xxhash64(F.lit(n), f"value{a}", f"value{b}").alias(f"band{n}") for n, (a, b) in enumerate(BANDS)])
     grouped = signed.groupBy("h1", "h2").agg(
         F.min("place").alias("place"), F.count("*").alias("copies"),
         *[F.min(f"band{n}").alias(f"band{n}") for n in range(len(BANDS))])
@@ -82,51 +82,81 @@ def _candidates(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, members.where(F.col("n") > SMALL_BUCKET)
 
 
-def _with_similarity(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Exact Jaccard similarity of the shingle sets of the pairs' lines."""
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"))
+def _parity_word(n: int) -> Column:
+    """The 64 parity bits of the hashes that belong to word ``n``."""
+    own = F.filter("hashes", lambda h: h.bitwiseAND(F.lit(PARITY_WORDS - 1)) == n)
+    one = F.lit(1).cast("long")
+    return F.aggregate(own, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
+        F.call_function("shiftleft", one, F.shiftright(h, 8).bitwiseAND(F.lit(63)).cast("int"))))
+
+
+def _with_parity(texts: DataFrame) -> DataFrame:
+    """Add the number of distinct shingles, ``size``, and their ``parity`` bits.
+
+    Each shingle flips one of 512 bits, so two lines differ in at least as many
+    shingles as bits.
+    """
+    shingles = F.array_distinct(F.regexp_extract_all("line", F.lit(ALL_SHINGLES), F.lit(1)))
+    hashed = texts.withColumn("hashes", F.transform(shingles, lambda s: F.xxhash64(s)))
+    words = [_parity_word(n) for n in range(PARITY_WORDS)]
+    return hashed.select("id", "line", F.size("hashes").alias("size"), F.array(*words).alias("parity"))
+
+
+def _may_be_similar(x: str, y: str) -> Column:
+    """False only for lines that are surely less than ``SIMILARITY`` alike.
+
+    Of sets with similarity s, at most (1 - s) / (1 + s) of both sizes' sum differs.
+    """
+    most = (F.col(f"{x}.size") + F.col(f"{y}.size")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    bits = sum((F.bit_count(F.col(f"{x}.parity")[n].bitwiseXOR(F.col(f"{y}.parity")[n])) for n in range(PARITY_WORDS)),
+               F.lit(0))
+    return (F.abs(F.col(f"{x}.size") - F.col(f"{y}.size")) <= most) & (bits <= most)
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose lines' shingle sets have at least the wanted Jaccard similarity."""
+    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x"), F.col("size").alias("n_x")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y"), F.col("size").alias("n_y")), "b"))
     x, y = (F.regexp_extract_all(side, F.lit(ALL_SHINGLES), F.lit(1)) for side in ("x", "y"))
-    sets = both.select("a", "b", x.alias("x"), y.alias("y"))
-    return sets.select("a", "b", (F.size(F.array_intersect("x", "y")) / F.size(F.array_union("x", "y")))
-                       .alias("similarity"))
+    # shared / (n_x + n_y - shared) >= SIMILARITY, with the costly side written once
+    shared = F.size(F.array_intersect(x, y)) * (1 + SIMILARITY)
+    return both.where(shared >= SIMILARITY * (F.col("n_x") + F.col("n_y")) - 1e-6).select("a", "b")
 
 
 def _similar_pairs(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Links that connect all similar lines that share a band.
 
-    In a bucket of many lines each is compared with its leader.  Those unlike
-    it are then compared with the lines that can be similar to them:
-    Jaccard distance is a metric, so a line much closer to the leader than they
-    are cannot.
+    In a bucket of many lines each is compared with its leader.  Lines that no
+    link connects with the leader are then compared with the bucket's other
+    lines, as far as these belong to other groups.
     """
     pairs, large = _candidates(distinct)
     stars = large.where("id <> leader").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
     pairs = _stored(pairs.union(stars).distinct(), "line-pairs")
     used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = used.join(distinct.select("id", "place"), "id")
-    texts = _stored(_lines(docs).select("place", "line").join(wanted, "place").select("id", "line"), "line-texts")
-    compared = _stored(_with_similarity(pairs, texts), "line-similarity")
-    similar = compared.where(F.col("similarity") >= SIMILARITY).select("a", "b")
-    if not large.isEmpty():
-        to_leader = (large.where("id <> leader")
-                    .select("bucket", "id", F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
-                    .join(compared, ["a", "b"]).select("bucket", "id", "similarity"))
-        unlike = to_leader.where(F.col("similarity") < SIMILARITY)
-        others = to_leader.select("bucket", F.col("id").alias("b"), F.col("similarity").alias("near"))
-        rest = (unlike.select("bucket", F.col("id").alias("a"), "similarity").join(others, "bucket")
-                .where(F.col("near") - F.col("similarity") <= 1 - SIMILARITY)
-                .where((F.col("a") < F.col("b")) | (F.col("near") >= SIMILARITY))
-                .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        # Lines that other links connect already need no comparison.
-        groups = connected_components(similar)
-        for side in ("a", "b"):
-            rest = rest.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")),
-                             side, "left")
-        rest = _stored(rest.where("coalesce(a_group, a) <> coalesce(b_group, b)").select("a", "b"), "line-rest")
-        more = _with_similarity(rest, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b")
-        similar = groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more)
-    return similar
+    texts = _stored(_with_parity(_lines(docs).select("place", "line").join(wanted, "place").select("id", "line")), "line-texts")
+    marks = texts.select("id", F.struct("size", "parity").alias("marks"))
+    possible = (pairs.join(marks.select(F.col("id").alias("a"), F.col("marks").alias("x")), "a")
+                .join(marks.select(F.col("id").alias("b"), F.col("marks").alias("y")), "b")
+                .where(_may_be_similar("x", "y")).select("a", "b"))
+    similar = _stored(_similar(possible, texts), "line-links")
+    if large.isEmpty():
+        return similar
+    groups = connected_components(similar)
+    members = (large.join(marks, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+               .join(groups.select(F.col("node").alias("leader"), F.col("component").alias("first")), "leader", "left")
+               .select("bucket", "id", "marks", F.coalesce("component", "id").alias("group"),
+                       F.coalesce("first", "leader").alias("leading")))
+    members = _stored(members, "line-members")
+    apart = members.where(F.col("group") != F.col("leading")).select(
+        "bucket", F.col("id").alias("a"), F.col("marks").alias("x"), F.col("group").alias("a_group"))
+    others = members.select("bucket", F.col("id").alias("b"), F.col("marks").alias("y"), F.col("group").alias("b_group"),
+                            (F.col("group") == F.col("leading")).alias("led"))
+    rest = (apart.join(others, "bucket").where(F.col("a_group") != F.col("b_group")).where("led or a < b")
+            .where(_may_be_similar("x", "y")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    more = _similar(_stored(rest, "line-rest"), texts)
+    return groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

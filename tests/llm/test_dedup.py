@@ -8,10 +8,11 @@ import uuid
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from lakeshop.llm.components import connected_components
 from lakeshop.llm.digest_index import DigestIndex
-from lakeshop.llm.line_dedup import drop_repeated_lines
+from lakeshop.llm.line_dedup import _may_be_similar, _with_parity, drop_repeated_lines
 from lakeshop.llm.simhash_groups import fingerprint, near_groups, vantage_links
 from tests.llm.made_up import documents, odd_texts, sentence
 
@@ -124,3 +125,21 @@ def test_large_group_of_near_lines_is_one(spark):
         texts.append(" ".join(copy))
     found = drop_repeated_lines(documents(spark, [*texts, sentence(draw, 40)])).where("text <> ''")
     assert sorted(r["doc_id"] for r in found.collect()) == [0, 60]
+
+
+def test_parity_bits_only_rule_out_unlike_lines(spark):
+    draw = random.Random(12)
+    base = sentence(draw, 60).split(" ")
+    lines = []
+    for n in range(40):
+        copy = list(base)
+        for _ in range(n // 2):
+            copy[draw.randrange(60)] = f"word{draw.randrange(999)}"
+        lines.append(" ".join(copy))
+    marked = _with_parity(spark.createDataFrame(list(enumerate(lines)), "id long, line string")).drop("line")
+    possible = {(r["a"], r["b"]) for r in marked.alias("x").join(marked.alias("y"), F.expr("x.id < y.id"))
+                .where(_may_be_similar("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).collect()}
+    sets = [{line[i:i + 5] for i in range(len(line) - 4)} for line in lines]
+    likeness = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for b in range(40) for a in range(b)}
+    assert {pair for pair, s in likeness.items() if s >= 0.8} <= possible
+    assert not any(likeness[pair] < 0.5 for pair in possible)
