@@ -21,7 +21,8 @@ from lakeshop.operators import sampling as SA
 from lakeshop.operators import synth as SY
 from lakeshop.operators import transforms as X
 from lakeshop.plans import daily, jobs, storage
-from lakeshop.session import workspace
+from lakeshop.plans.warehouse import Warehouse
+from lakeshop.session import materialize, workspace
 from lakeshop.sources import tables
 
 SEED = 20250101
@@ -94,10 +95,13 @@ def check_max_length(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _quarantine_job(spark, name: str, good: DataFrame, bad: DataFrame, feed: str, columns: list[str]) -> DataFrame:
+    """Store bad rows with their reasons; carry good rows to Silver and on to the fact."""
     base = workspace(spark, f"quarantine-{name}")
     bad_path = storage.join(base, "quarantine")
     storage.write_parquet(bad.select(*columns), bad_path, partition_by=["feed_date"], overwrite="static")
-    daily.write_silver(daily.silver_frame(_good_bronze(feed, good), feed), storage.join(base, "silver", feed), feed)
+    silver = daily.silver_frame(_good_bronze(feed, good), feed)
+    daily.write_silver(silver, storage.join(base, "silver", feed), feed)
+    Warehouse(spark, base).append_fact(feed, silver)
     return storage.read_as(spark, bad_path, bad.select(*columns).schema)
 
 
@@ -115,7 +119,7 @@ def quarantine_order_lines(spark: SparkSession, root: str) -> DataFrame:
     products = Q.known_keys(_records(spark, root), "productId", "_known_product")
     tagged = (lines.join(orders, lines["orderId"] == orders["__known_order"], "left")
               .join(products, lines["productId"] == products["__known_product"], "left"))
-    good, bad = Q.quarantine(tagged, [
+    good, bad = Q.quarantine(materialize(tagged), [
         ("null_key", F.col("orderDetailId").isNull()),
         ("bad_quantity", F.col("Quantity").isNull() | (F.col("Quantity") < 1)),
         ("unknown_order", F.col("_known_order").isNull()),
@@ -131,7 +135,7 @@ def quarantine_orders(spark: SparkSession, root: str) -> DataFrame:
     orders = _orders(spark, root)
     customers = Q.known_keys(_customers(spark, root), "customerId", "_known_customer")
     tagged = orders.join(customers, orders["customerId"] == customers["__known_customer"], "left")
-    good, bad = Q.quarantine(tagged, [
+    good, bad = Q.quarantine(materialize(tagged), [
         ("null_key", F.col("orderId").isNull()),
         ("null_date", F.col("orderDate").isNull()),
         ("unknown_customer", F.col("_known_customer").isNull()),

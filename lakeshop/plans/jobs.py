@@ -18,9 +18,10 @@ from lakeshop.operators import facts as FA
 from lakeshop.operators import mart as MA
 from lakeshop.operators import scd2
 from lakeshop.operators import transforms as X
+from lakeshop.operators.corrections import order_corrections
 from lakeshop.plans import daily, storage
 from lakeshop.plans.warehouse import Warehouse, create_warehouse as declare_warehouse
-from lakeshop.session import workspace
+from lakeshop.session import materialize, workspace
 from lakeshop.sources import bronze as BZ
 from lakeshop.sources import product_files as PF
 from lakeshop.sources import tables
@@ -221,6 +222,16 @@ def load_fact_orders(spark: SparkSession, root: str) -> DataFrame:
     return wh.fact("orders")
 
 
+def apply_order_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """The order fact after the feed's later corrections, with how many each order had."""
+    wh = Warehouse(spark, workspace(spark, "corrected-orders"))
+    wh.append_fact("orders", daily.silver_frame(bronze(spark, root), "orders"))
+    corrections = materialize(order_corrections(tables.order_feed(spark, root)))
+    wh.correct_orders(corrections)
+    return (wh.fact("orders").join(corrections.select("order_id", "corrections"), "order_id", "left")
+            .withColumn("corrections", F.coalesce("corrections", F.lit(0).cast("long"))))
+
+
 def load_fact_order_details(spark: SparkSession, root: str) -> DataFrame:
     """Silver order lines appended to the line fact: one row per line id."""
     wh = Warehouse(spark, workspace(spark, "fact-lines"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshop import schemas
+from lakeshop.operators import corrections as CO
 from lakeshop.operators import facts as FA
 from lakeshop.operators import mart as MA
 from lakeshop.operators import scd2
@@ -155,6 +156,11 @@ class Warehouse:
         new_rows = materialize(new_rows)
         storage.write_parquet(new_rows, self.fact_paths[which], mode="append")
 
+    def correct_orders(self, corrections: DataFrame) -> None:
+        """Replace corrected orders in the stored order fact."""
+        corrected = materialize(CO.apply_corrections(self.fact("orders"), corrections))
+        storage.write_parquet(corrected, self.fact_paths["orders"], overwrite="static")
+
     # mart -------------------------------------------------------------
     def build_mart(self, versions: str = "as_of") -> DataFrame:
         return MA.sales_mart(self.fact("orders"), self.fact("order_details"),
