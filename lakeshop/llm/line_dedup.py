@@ -1,12 +1,13 @@
 """Fuzzy line deduplication across documents, in DataFrame operations only.
 
 Lines are compared by their characters.  Equal lines are first reduced to one
-row.  Each distinct line gets MinHash values over character shingles taken at
-its word starts; lines that agree in a band of two values are candidates, and
-a pair counts if the exact Jaccard similarity of all their five-character
-shingles is at least ``SIMILARITY``.  Pairs whose shingle counts and parity bits
-prove them to be less similar are left out before their texts are compared.  Union-find over these pairs gives groups
-of lines, of which the first in document order stays.
+row.  Each distinct line of five characters or more gets independent MinHash
+values over all its five-character shingles, so that no text needs spaces.
+Lines that agree in a band of values are candidates, and a pair counts if the
+exact Jaccard similarity of the same shingles is at least ``SIMILARITY``.
+Pairs whose shingle counts and parity bits prove them to be less similar are
+left out before their texts are compared.  Union-find over these pairs gives
+groups of lines, of which the first in document order stays.
 """
 
 from __future__ import annotations
@@ -19,14 +20,13 @@ from lakeshop.session import workspace
 
 SIMILARITY = 0.8
 LEAST_CHARS = 20
+SHINGLE = 5
 SMALL_BUCKET = 16
-# Hashes are compared after an XOR with each of these.  The least and the greatest
-# then lie in eight different parts of the hash range; a band is two of these values.
-TURNS = (0, 1 << 61, 2 << 61, 3 << 61)
-BANDS = ((0, 1), (2, 3), (4, 5), (6, 7), (1, 2), (5, 6))
-# Full twelve characters: the shorter ends of lines are too common to tell lines apart.
-WORD_SHINGLES = r"(?s)(?=(\S.{11}))\S{1,12}"
-ALL_SHINGLES = r"(?s)(?=(.{5}))"
+# A pair of similarity s agrees in all values of a band with probability s ** 5, and so
+# shares one of the 12 bands with 0.99 at 0.8.  With fewer values a band, large corpora
+# have too many unlike lines that agree by chance.
+BANDS, BAND_VALUES = 12, 5
+ALL_SHINGLES = rf"(?s)(?=(.{{{SHINGLE}}}))"
 PARITY_WORDS = 8
 
 
@@ -46,35 +46,42 @@ def _lines(docs: DataFrame) -> DataFrame:
                     F.xxhash64("line").alias("h1"), F.xxhash64("line", F.lit(1)).alias("h2")))
 
 
-def _turned(turn: int) -> Column:
-    return F.transform("hashes", lambda h: h.bitwiseXOR(F.lit(turn))) if turn else F.col("hashes")
-
-
 def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row for each distinct line: ``id``, first place, copies and band keys."""
-    shingles = F.regexp_extract_all("line", F.lit(WORD_SHINGLES), F.lit(1))
-    hashed = lines.select("h1", "h2", "place", F.transform(shingles, lambda s: F.xxhash64(s)).alias("hashes"))
-    turned = [_turned(turn) for turn in TURNS]
-    values = hashed.select("h1", "h2", "place", *[
-        value(hashes).alias(f"value{2 * n + m}")
-        for n, hashes in enumerate(turned) for m, value in enumerate((F.array_min, F.array_max))])
-    signed = values.select("h1", "h2", "place", *[
-        F.xxhash64(F.lit(n), f"value{a}", f"value{b}").alias(f"band{n}") for n, (a, b) in enumerate(BANDS)])
-    grouped = signed.groupBy("h1", "h2").agg(
-        F.min("place").alias("place"), F.count("*").alias("copies"),
-        *[F.min(f"band{n}").alias(f"band{n}") for n in range(len(BANDS))])
+    """One row for each distinct line: ``id``, digest, first place and copies."""
+    grouped = lines.groupBy("h1", "h2").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
     return _stored(grouped.withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
 
 
-def _candidates(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _signed(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``id``, ``copies`` and the keys of all ``bands`` of each distinct line that has shingles.
+
+    The texts are dealt by place once; the least and the greatest of each hash
+    over a line's shingles are then found where the line is.
+    """
+    texts = (lines.where(F.length("line") >= SHINGLE).select("place", "line")
+             .join(distinct.select("place", "id", "copies").hint("merge"), "place")
+             .select("place", "id", "copies", F.split("line", "").alias("chars")))
+    starts = texts.select("*", F.explode(F.sequence(F.lit(0), F.size("chars") - SHINGLE)).alias("at"))
+    shingles = starts.select("place", "id", "copies", F.xxhash64(
+        *[F.get("chars", F.col("at") + n) for n in range(SHINGLE)]).alias("shingle"))
+    n_values = BANDS * BAND_VALUES
+    hashed = shingles.select("place", "id", "copies", *[
+        F.xxhash64("shingle", F.lit(n)).alias(f"hash{n}") for n in range(n_values // 2)])
+    values = hashed.groupBy("place").agg(F.min("id").alias("id"), F.min("copies").alias("copies"), *[
+        (F.max if n % 2 else F.min)(f"hash{n // 2}").alias(f"value{n}") for n in range(n_values)])
+    bands = [F.xxhash64(F.lit(n), *[f"value{n * BAND_VALUES + m}" for m in range(BAND_VALUES)]) for n in range(BANDS)]
+    return _stored(values.select("id", "copies", F.array(*bands).alias("bands")), "line-bands")
+
+
+def _candidates(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs that share a band: all of small buckets, and members with their large bucket.
 
     A bucket's leader is its most copied line, which most others are likely to
     derive from.
     """
-    members = distinct.select("id", "copies", F.explode(F.array(*[f"band{n}" for n in range(len(BANDS))])).alias("bucket"))
-    shared = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.max_by("id", "copies").alias("leader"))
-              .where("n > 1"))
+    members = signed.select("id", "copies", F.explode("bands").alias("bucket"))
+    shared = _stored(members.groupBy("bucket").agg(F.count("*").alias("n"), F.max_by("id", "copies").alias("leader"))
+                     .where("n > 1"), "shared-buckets")
     members = _stored(members.drop("copies").join(shared, "bucket"), "line-buckets")
     small = members.where(F.col("n") <= SMALL_BUCKET).select("bucket", "id")
     pairs = (small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "bucket")
@@ -130,11 +137,11 @@ def _similar_pairs(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     link connects with the leader are then compared with the bucket's other
     lines, as far as these belong to other groups.
     """
-    pairs, large = _candidates(distinct)
+    pairs, large = _candidates(_signed(_lines(docs), distinct))
     stars = large.where("id <> leader").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
     pairs = _stored(pairs.union(stars).distinct(), "line-pairs")
     used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = used.join(distinct.select("id", "place"), "id")
+    wanted = _stored(used.join(distinct.select("id", "place"), "id"), "compared-lines")
     texts = _stored(_with_parity(_lines(docs).select("place", "line").join(wanted, "place").select("id", "line")), "line-texts")
     marks = texts.select("id", F.struct("size", "parity").alias("marks"))
     possible = (pairs.join(marks.select(F.col("id").alias("a"), F.col("marks").alias("x")), "a")

@@ -115,6 +115,34 @@ def test_repeated_lines_go(spark):
     assert drop_repeated_lines(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_nearly_all_similar_lines_are_found(spark):
+    """Half of the made-up lines have no spaces; each copy has characters changed until 0.8 is near."""
+    draw = random.Random(21)
+
+    def shingles(line):
+        return {line[i:i + 5] for i in range(len(line) - 4)}
+
+    texts, similar = [], []
+    for n in range(300):
+        line = sentence(draw, 12 + n % 40)
+        line = line.replace(" ", "") if n % 2 else line
+        copy = line[:3] + "x" + line[3:]
+        while True:
+            at = draw.randrange(len(copy))
+            more = copy[:at] + "q" + copy[at + 1:]
+            a, b = shingles(line), shingles(more)
+            if len(a & b) < 0.8 * len(a | b):
+                break
+            copy = more
+        a, b = shingles(line), shingles(copy)
+        if len(a & b) >= 0.8 * len(a | b):
+            similar.append(len(texts) + 1)
+        texts += [line, copy]
+    found = {r["doc_id"] for r in drop_repeated_lines(documents(spark, texts)).where("n_dropped = 1").collect()}
+    assert len(similar) > 250 and found <= set(similar)
+    assert len(found) >= 0.97 * len(similar)
+
+
 def test_large_group_of_near_lines_is_one(spark):
     draw = random.Random(3)
     line = sentence(draw, 40).split(" ")
