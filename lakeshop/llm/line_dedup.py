@@ -19,7 +19,6 @@ from lakeshop.llm.components import connected_components
 from lakeshop.session import workspace
 
 SIMILARITY = 0.8
-LEAST_CHARS = 20
 SHINGLE = 5
 SMALL_BUCKET = 16
 # A pair of similarity s agrees in all values of a band with probability s ** 5, and so
@@ -38,10 +37,14 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line long enough to be judged, its place in the corpus and its digest."""
+    """Every line, its place in the corpus and its digest.
+
+    Empty lines separate paragraphs and are left out, also those of texts whose
+    lines end in a carriage return.
+    """
     place = F.col("doc_id").cast("decimal(20,0)") * F.lit(10_000_000_000).cast("decimal(11,0)") + F.col("line_no")
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.length("line") >= LEAST_CHARS)
+            .where(~F.col("line").isin("", "\r"))
             .select("doc_id", "line_no", "line", place.cast("decimal(32,0)").alias("place"),
                     F.xxhash64("line").alias("h1"), F.xxhash64("line", F.lit(1)).alias("h2")))
 
@@ -169,8 +172,9 @@ def _similar_pairs(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines to drop: ``doc_id`` and the sorted numbers ``dropped``, from 0.
 
-    Only documents that lose a line are listed.  Lines of fewer than 20
-    characters are never dropped.
+    Only documents that lose a line are listed.  Lines of fewer than five
+    characters have no shingles and are dropped only if they repeat exactly.
+    Empty lines always stay.
     """
     distinct = _distinct_lines(_lines(docs))
     groups = connected_components(_similar_pairs(docs, distinct))

@@ -109,12 +109,18 @@ def test_repeated_lines_go(spark):
              own[3], None, "", f"{own[5]}\n{own[5]}", *own[6:]]
     found = {r["doc_id"]: r for r in drop_repeated_lines(documents(spark, texts)).collect()}
     kept = [found[i]["text"] for i in range(len(texts))]
-    assert kept == [texts[0], f"{own[2]}\nshort\n{own[3]}", f"\n{own[4]}", "", None, "", own[5], *own[6:]]
-    assert [found[i]["n_dropped"] for i in range(7)] == [0, 1, 1, 1, 0, 0, 1]
+    assert kept == [texts[0], f"{own[2]}\n{own[3]}", f"\n{own[4]}", "", None, "", own[5], *own[6:]]
+    assert [found[i]["n_dropped"] for i in range(7)] == [0, 2, 1, 1, 0, 0, 1]
     assert found[0]["node"] == "n" and found[4]["n_lines"] == 0
     assert drop_repeated_lines(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_short_repeated_lines_go(spark):
+    texts = ["Subscribe now\nok\n\nred", "Subscribe now\n\nok\nblue", "謝謝\r\n\r\ngreen", "謝謝\r\n\r\nyellow"]
+    found = {r["doc_id"]: r["text"] for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(4)] == [texts[0], "\nblue", texts[2], "\r\nyellow"]
+
+
 def test_nearly_all_similar_lines_are_found(spark):
     """Half of the made-up lines have no spaces; each copy has characters changed until 0.8 is near."""
     draw = random.Random(21)
