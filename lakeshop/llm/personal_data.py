@@ -36,10 +36,12 @@ CANDIDATES = {
     "email": re.compile(
         r"(?<![\w.+-])[\w.+-]{1,64}+\s?(?:@|[\[({<]\s?(?:at|@)\s?[\])}>]|\sat\s)\s?[\w-]{1,63}+"
         r"(?:\s?(?:\.|[\[({<]\s?(?:dot|\.)\s?[\])}>]|\sdot\s)\s?[\w-]{2,63}+){1,4}", re.I),
-    "ip": re.compile(r"(?<![\w:.])(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}(?![\w:.])", re.I),
-    "card": re.compile(r"(?<![\w.])[0-9]{4}(?:[ ./_-]{1,3}[0-9]{4}){2}[ ./_-]{1,3}[0-9]{1,7}(?![\w.]*\w)"),
-    "phone": re.compile(r"(?<![\w+.])(?:00[1-9][0-9]{0,2}[ ./-]?)?(?:\([0-9]{2,5}\)|[0-9]{2,5})"
-                        r"(?:[ ./-]{1,2}[0-9]{2,5}){1,4}(?![\w-]*\w)"),
+    "ip": re.compile(r"(?<![\w:.])(?:(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,6})?"
+                     r"::(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,6})?)(?![\w:]|\.\w)", re.I),
+    "card": re.compile(r"(?<![\w.])[0-9]{4}(?:(?:[ ./_-]{1,3}[0-9]{4}){2}[ ./_-]{1,3}[0-9]{1,7}"
+                       r"|[ ./_-]{1,3}[0-9]{6}[ ./_-]{1,3}[0-9]{5})(?![\w.]*\w)"),
+    "phone": re.compile(r"(?<![\w+.])(?:00[1-9][0-9]{0,2}[ ./-]?)?(?:[0-9]{7,15}(?![0-9])|(?:\([0-9]{2,5}\)|[0-9]{2,5})"
+                        r"(?:[ ./-]{1,2}[0-9]{2,12}){1,4})(?![\w-]*\w)"),
 }
 HINTS = {
     "email": re.compile(r"mail|contact|write|reach|send|schreib|escrib|écri", re.I),
@@ -91,7 +93,7 @@ def candidate_features(kind: str, text: str, start: int, end: int) -> list[float
         float(KINDS.index(kind)), float(len(digits)), float(len(groups)), float(len(span)),
         float(bool(digits) and passes_luhn(digits)), float(len(groups[-1]) if groups else 0),
         float(bool(re.search(r"[\[({<]", span))), float("@" in span), float(span.count(".")),
-        float(span.startswith("00")), float(len(domain[1]) if domain else 0), float(len(set(digits))),
+        float(span.startswith("00")), float(span.startswith("0")), float(span.count(":")), float(len(domain[1]) if domain else 0), float(len(set(digits))),
         float(bool(domain and re.fullmatch("com|org|net|edu|gov|info|io|de|fr|es|uk|eu", domain[1], re.I))),
         float(bool(HINTS[kind].search(before))), float(bool(OTHER_NUMBER.search(before[-20:]))),
         float(bool(re.match(r"\s?(?:%|€|\$|kg|km|pages?|years?|times)", after))),
@@ -110,11 +112,17 @@ def made_up_examples(n: int = 900, seed: int = 7) -> list[tuple[str, str, int]]:
     def digits(k):
         return "".join(draw.choice("0123456789") for _ in range(k))
 
-    def card(valid):
+    def card(valid, groups=(4, 4, 4, 4)):
         while True:
-            number = digits(16)
+            number = digits(sum(groups))
             if passes_luhn(number) == valid:
-                return draw.choice("./_").join(number[i:i + 4] for i in range(0, 16, 4))
+                ends = [sum(groups[:i + 1]) for i in range(len(groups))]
+                return draw.choice("./_").join(number[end - size:end] for end, size in zip(ends, groups))
+
+    def short_address():
+        parts = [f"{draw.randrange(1, 65536):x}" for _ in range(draw.randint(2, 6))]
+        at = draw.randint(1, len(parts) - 1)
+        return f"{':'.join(parts[:at])}::{':'.join(parts[at:])}"
 
     names, hosts = ["ann", "j.weber", "luc_m", "maria7", "info"], ["mail", "example", "post-office", "uni-west"]
     words = ["The house stood", "They met", "We arrived", "It was seen", "She said", "Then"]
@@ -139,6 +147,19 @@ def made_up_examples(n: int = 900, seed: int = 7) -> list[tuple[str, str, int]]:
             ("card", f"{draw.choice(['card', 'order', 'item', *words])} {{{card(False)}}}", 0),
             ("ip", f"{draw.choice(['host', 'login from', *words])} "
                    f"{{{':'.join(f'{draw.randrange(65536):x}' for _ in range(8))}}}", 1),
+            ("phone", f"{draw.choice(['Call', 'Phone:', 'tel.', 'Fax', 'mobile'])} {{{digits(draw.randint(7, 11))}}}", 1),
+            ("phone", f"{draw.choice(['Call', 'Phone:', 'tel.', 'Fax', 'mobile', *words])} "
+                      f"{{0{digits(draw.randint(2, 4))}{draw.choice(' /-')}{digits(draw.randint(6, 8))}}}", 1),
+            ("phone", f"{draw.choice(['order', 'item', 'ISBN', 'number', 'invoice', *words])} "
+                      f"{{{draw.randint(1, 9)}{digits(draw.randint(6, 12))}}}", 0),
+            ("phone", f"{draw.choice(['order', 'item', 'page', *words])} "
+                      f"{{{draw.randint(1, 9)}{digits(draw.randint(1, 3))}{draw.choice(' /-')}{digits(6)}}}", 0),
+            ("card", f"{draw.choice(['card', 'paid by visa', *words])} {{{card(True, (4, 6, 5))}}}", 1),
+            ("card", f"{draw.choice(['card', 'order', 'item', *words])} {{{card(False, (4, 6, 5))}}}", 0),
+            ("ip", f"{draw.choice(['host', 'login from', *words])} {{{short_address()}}}", 1),
+            ("ip", f"{draw.choice(['host', 'server', *words])} {{{draw.choice(['::1', 'fe80::1', '2001:db8::1'])}}}", 1),
+            ("ip", f"{draw.choice(['score', 'ratio', *words])} {{{digits(1)}::{digits(1)}}}", 0),
+            ("ip", f"{draw.choice(['item', 'version', *words])} {{{draw.choice(['::', 'add::', 'a::b', 'face::add'])}}}", 0),
         ]
     return rows
 
@@ -156,7 +177,7 @@ def span_model() -> tuple[BoostedTrees, dict[str, float]]:
         x.append(candidate_features(kind, sentence.replace("{", "").replace("}", ""), start, end))
         y.append(label)
         kinds.append(kind)
-    x, y, held = np.array(x), np.array(y, dtype=float), np.arange(len(y)) // 10 % 3 == 0
+    x, y, held = np.array(x), np.array(y, dtype=float), np.arange(len(y)) // 20 % 3 == 0
     model = BoostedTrees().fit(x[~held], y[~held])
     thresholds = {}
     for kind in KINDS:

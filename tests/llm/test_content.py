@@ -47,6 +47,12 @@ def test_loose_formats_are_judged_by_context():
 
     assert added("Contact ann (at) example (dot) com today") == {"email": ["ann (at) example (dot) com"]}
     assert added("Please call (555) 010-1234 now") == {"phone": ["(555) 010-1234"]}
+    # Made-up numbers and addresses in common national and short forms.
+    for kind, before, span in [("phone", "Call", "5551234567"), ("phone", "Tel.", "0171 1234567"),
+                               ("phone", "Phone:", "030/1234567"), ("ip", "login from", "2001:db8::1"),
+                               ("card", "card", "3782.822463.10005")]:
+        assert added(f"{before} {span} today") == {kind: [span]}
+    assert added("order 5551234567") == added("ratio 3::4") == {}
     for clean in ["Seen on 2024-05-06 at noon.", "We look at home. The dog", "order 1234 5678 9012", "Version 3.11.2"]:
         assert added(clean) == {}
 
