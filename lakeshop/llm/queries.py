@@ -14,6 +14,7 @@ from lakeshop.llm.line_dedup import drop_repeated_lines
 from lakeshop.llm.main_text import extract_main_text
 from lakeshop.llm.packing import pack_documents
 from lakeshop.llm.personal_data import find_personal_data
+from lakeshop.llm.quality_model import fit_quality, score_quality
 from lakeshop.llm.simhash_groups import near_groups
 from lakeshop.llm.topk_search import scaled_vectors, top_k
 from lakeshop.llm.warc import archive_pages
@@ -91,3 +92,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     return extract_main_text(load_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from two thirds of the labelled ones."""
+    docs = load_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_quality(docs, load_table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
