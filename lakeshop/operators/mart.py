@@ -78,8 +78,11 @@ def _attach_asof(lines: DataFrame, pairs_from: DataFrame, key: str, versions: Da
 
 
 def sales_mart(orders: DataFrame, details: DataFrame, dim_product: DataFrame,
-               dim_customer: DataFrame, versions: str = "all") -> DataFrame:
-    """The mart's 15 columns; ``versions`` is ``all``, ``current`` or ``as_of``."""
+               dim_customer: DataFrame, versions: str = "all", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The mart's 15 columns; ``versions`` is ``all``, ``current`` or ``as_of``.
+
+    ``keep`` names columns of the facts to return beside them.
+    """
     lines = join_order_lines(orders, details)
     if versions in ("all", "current"):
         if versions == "current":
@@ -100,7 +103,7 @@ def sales_mart(orders: DataFrame, details: DataFrame, dim_product: DataFrame,
         raise ValueError(f"versions must be all, current or as_of, not {versions!r}")
     return joined.withColumn(
         "total_revenue", C.line_revenue("product_price", "product_quantity")
-    ).select(*MART_COLUMNS)
+    ).select(*MART_COLUMNS, *keep)
 
 
 def revenue_total(mart: DataFrame) -> Column:

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshop import schemas
+from lakeshop.functions import columns as C
 from lakeshop.operators import facts as FA
 from lakeshop.operators import mart as MA
 from lakeshop.operators import scd2
 from lakeshop.operators import transforms as X
 from lakeshop.operators.corrections import order_corrections
+from lakeshop.operators.prices import price_at
 from lakeshop.plans import daily, storage
 from lakeshop.plans.warehouse import Warehouse, create_warehouse as declare_warehouse
 from lakeshop.session import materialize, workspace
@@ -196,6 +198,17 @@ def merge_dim_product_guarded(spark: SparkSession, root: str) -> DataFrame:
     return _merge_replay(spark, root, "product", guarded=True)
 
 
+def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The guarded customer dimension after deleted customers' personal data was erased."""
+    base = workspace(spark, "erasure")
+    silver_root = storage.join(base, "silver")
+    daily.run_daily(spark, bronze(spark, root), silver_root, feeds=["customers"])
+    wh = Warehouse(spark, storage.join(base, "warehouse"), guarded=True)
+    wh.merge_dimension("customer", _silver_changes(spark, root, "customer"))
+    wh.erase_deleted_customers(storage.join(silver_root, "customers"))
+    return wh.dimension("customer")
+
+
 def dimension_frame(spark: SparkSession, root: str, which: str, guarded: bool) -> DataFrame:
     """A replayed dimension computed without storing it (for downstream reports)."""
     spec = scd2.CUSTOMER_DIM if which == "customer" else scd2.PRODUCT_DIM
@@ -240,7 +253,7 @@ def load_fact_order_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- mart
-def _mart(spark: SparkSession, root: str, versions: str) -> DataFrame:
+def _mart(spark: SparkSession, root: str, versions: str, keep: tuple[str, ...] = ()) -> DataFrame:
     guarded = versions != "all"
     # The two dimensions are independent; their merges run at the same time.
     products, customers = daily.run_concurrently([
@@ -248,7 +261,7 @@ def _mart(spark: SparkSession, root: str, versions: str) -> DataFrame:
         lambda: dimension_frame(spark, root, "customer", guarded),
     ])
     return MA.sales_mart(fact_orders_frame(spark, root), fact_order_details_frame(spark, root),
-                         products, customers, versions)
+                         products, customers, versions, keep)
 
 
 def sales_mart_all_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -273,6 +286,22 @@ def sales_mart_as_of_frame(spark: SparkSession, root: str) -> DataFrame:
     return _mart(spark, root, "as_of")
 
 
+def restate_revenue_at_order_time(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue as loaded, beside that at the prices in force at each order's time."""
+    records = parse_product_files(spark, root).where(F.col("op").isin("I", "U")).withColumnRenamed("productId", "product_id")
+    times = X.first_per_key(tables.order_feed(spark, root), ["orderId"], ["feed_date", "batch_name", "line_no"]).select(
+        F.col("orderId").alias("order_id"), F.col("orderDate").alias("ordered_at"))
+    lines = _mart(spark, root, "as_of", keep=("product_id",)).select(
+        "order_id", "product_id", "product_quantity", "total_revenue", "order_year", "order_month").join(times, "order_id")
+    # Written once: the days on which a product sold are taken from the lines too.
+    priced = price_at(materialize(lines), records, "ordered_at")
+    restated = priced.withColumn("restated", C.line_revenue(C.round_price("price"), "product_quantity"))
+    return restated.groupBy("order_year", "order_month").agg(
+        F.count("*").alias("lines"), F.count_if(~F.col("restated").eqNullSafe(F.col("total_revenue"))).alias("changed_lines"),
+        MA.revenue_total(restated).alias("revenue"),
+        F.sum(C.money("restated")).cast("decimal(18,2)").alias("restated_revenue"))
+
+
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Load all of Silver into the warehouse and report each table's rows."""
     b = bronze(spark, root)

@@ -113,7 +113,8 @@ class SnapshotTable:
         self.root = root
         self.schema = schema
 
-    def _finished(self) -> list[int]:
+    def finished(self) -> list[int]:
+        """Numbers of the snapshots that can be read."""
         out = []
         for name in list_dirs(self.spark, self.root):
             if name.startswith("snapshot=") and exists(self.spark, join(self.root, name, "_SUCCESS")):
@@ -121,7 +122,7 @@ class SnapshotTable:
         return sorted(out)
 
     def latest_id(self) -> int:
-        ids = self._finished()
+        ids = self.finished()
         return ids[-1] if ids else 0
 
     def read(self, snapshot: int | None = None) -> DataFrame:
@@ -143,6 +144,16 @@ class SnapshotTable:
             join(self.root, f"snapshot={sid:08d}"))
         return sid
 
+    def rewrite(self, snapshot: int, df: DataFrame) -> None:
+        """Replace the rows of an older snapshot.
+
+        It cannot be read until this is done, so the newest is never rewritten.
+        """
+        if snapshot >= self.latest_id():
+            raise ValueError(f"snapshot {snapshot} is in use")
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+            join(self.root, f"snapshot={snapshot:08d}"))
+
     def latest_source(self) -> str | None:
         """What the newest finished snapshot was built from, if it recorded it."""
         sid = self.latest_id()

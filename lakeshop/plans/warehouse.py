@@ -16,11 +16,12 @@ from pyspark.sql import types as T
 
 from lakeshop import schemas
 from lakeshop.operators import corrections as CO
+from lakeshop.operators import erasure as ER
 from lakeshop.operators import facts as FA
 from lakeshop.operators import mart as MA
 from lakeshop.operators import scd2
 from lakeshop.plans import storage
-from lakeshop.plans.daily import run_concurrently
+from lakeshop.plans.daily import run_concurrently, write_silver
 from lakeshop.session import materialize
 
 
@@ -141,6 +142,31 @@ class Warehouse:
         snap = snaps.read()
         return snap if stored else scd2.as_table(snap, spec)
 
+    def erase_deleted_customers(self, silver_path: str) -> None:
+        """Erase deleted customers' personal data from the dimension and from Silver.
+
+        A new snapshot without the data comes first, so readers always find a
+        whole one; older snapshots and the Silver dates that hold such data are
+        then written anew.  After a stop, a second run does what is left; when
+        nothing is left, it writes nothing.
+        """
+        _, snaps = self.dims["customer"]
+        deleted = materialize(ER.deleted_customers(snaps.read()))
+        snapshots = snaps.finished()
+        if snapshots and not ER.with_personal_data(snaps.read(), deleted).isEmpty():
+            snaps.write(ER.erase_personal_data(snaps.read(), deleted), source=snaps.latest_source())
+        for sid in snapshots:
+            versions = snaps.read(sid)
+            if not ER.with_personal_data(versions, deleted).isEmpty():
+                snaps.rewrite(sid, materialize(ER.erase_personal_data(versions, deleted)))
+        if storage.exists(self.spark, silver_path):
+            silver = self.spark.read.parquet(silver_path)
+            days = ER.with_personal_data(silver, deleted).select("ingestion_date").distinct()
+            rows = materialize(ER.erase_personal_data(silver.join(days, "ingestion_date", "left_semi"), deleted))
+            per_day = {r["ingestion_date"]: r["count"] for r in rows.groupBy("ingestion_date").count().collect()}
+            if per_day:
+                write_silver(rows, silver_path, "customers", rows_per_day=per_day)
+
     # facts ------------------------------------------------------------
     def fact(self, which: str) -> DataFrame:
         schema = schemas.FACT_ORDERS if which == "orders" else schemas.FACT_ORDER_DETAILS
