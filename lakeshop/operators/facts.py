@@ -29,9 +29,13 @@ def first_arrivals(batch: DataFrame, key: str, order: list[str] = ARRIVAL_ORDER)
 
 
 def load_rule_violations(df: DataFrame, key: str, schema: T.StructType) -> DataFrame:
-    """One row of counts: NULL keys and over-width values per bounded column."""
-    widths = schemas.string_widths(schema)
-    aggs = [F.sum(F.col(key).isNull().cast("long")).alias(f"null:{key}")]
+    """One row of counts: NULLs per required column and over-width values per bounded one.
+
+    Columns that the batch lacks, such as keys given later, are not checked.
+    """
+    required = [key] + [f.name for f in schema.fields if not f.nullable and f.name != key and f.name in df.columns]
+    widths = {c: w for c, w in schemas.string_widths(schema).items() if c in df.columns}
+    aggs = [F.sum(F.col(c).isNull().cast("long")).alias(f"null:{c}") for c in required]
     aggs += [F.sum((F.char_length(F.col(c)) > w).cast("long")).alias(f"width:{c}") for c, w in widths.items()]
     return df.agg(*aggs)
 

@@ -22,7 +22,7 @@ from lakeshop.operators import transforms as X
 from lakeshop.operators.corrections import order_corrections
 from lakeshop.operators.prices import price_at
 from lakeshop.plans import daily, storage
-from lakeshop.plans.warehouse import Warehouse, create_warehouse as declare_warehouse
+from lakeshop.plans.warehouse import DeclaredWarehouse, Warehouse, create_warehouse as declare_warehouse
 from lakeshop.session import materialize, workspace
 from lakeshop.sources import bronze as BZ
 from lakeshop.sources import product_files as PF
@@ -311,6 +311,14 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return wh.counts()
 
 
+def fill_declared_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Declare the warehouse, fill the declared tables by the full load and profile every column."""
+    b = bronze(spark, root)
+    wh = DeclaredWarehouse(spark, "sales_warehouse", workspace(spark, "declared-warehouse"))
+    wh.load(*[daily.silver_frame(b, feed) for feed in daily.FEED_ORDER])
+    return wh.profile()
+
+
 def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Declare the sales namespace and its tables, load the facts of the given
     feeds into the declared fact tables, and list every column with the

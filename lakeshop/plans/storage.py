@@ -125,6 +125,11 @@ class SnapshotTable:
         ids = self.finished()
         return ids[-1] if ids else 0
 
+    def latest_path(self) -> str | None:
+        """The folder of the newest snapshot, if there is one."""
+        sid = self.latest_id()
+        return join(self.root, f"snapshot={sid:08d}") if sid else None
+
     def read(self, snapshot: int | None = None) -> DataFrame:
         sid = self.latest_id() if snapshot is None else snapshot
         if sid == 0:

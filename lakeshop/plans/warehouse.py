@@ -44,12 +44,17 @@ def _ddl_type(f: T.StructField) -> str:
     return f.dataType.simpleString()
 
 
+def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+
 def create_warehouse(spark: SparkSession, database: str, location: str) -> DataFrame:
     """Declare the namespace, two dimensions, their stages and two facts.
 
     Tables are Parquet tables at fixed locations under ``location``.  Spark
-    tables carry no key constraints; keys, NOT NULL and widths are enforced
-    by the load's checks, and are listed in the returned catalogue.  Tables
+    forgets NOT NULL on such tables, so required columns are also named in the
+    property ``required_columns``; they, keys and widths are enforced by the
+    load's checks, and are listed in the returned catalogue.  Tables
     that an earlier call declared are declared anew; a table of the same name
     that was made otherwise raises ``ValueError`` and is left alone.
     """
@@ -62,14 +67,15 @@ def create_warehouse(spark: SparkSession, database: str, location: str) -> DataF
         f for f in schemas.DIM_PRODUCT.fields if f.name != "product_sk"]), "stage_seq")
     rows = []
     for name, (schema, key) in decl.items():
-        cols = ", ".join(f"`{f.name}` {_ddl_type(f)}" for f in schema.fields)
+        cols = ", ".join(f"`{f.name}` {_ddl_type(f)}{'' if f.nullable else ' NOT NULL'}" for f in schema.fields)
+        required = ",".join(f.name for f in schema.fields if not f.nullable)
         if spark.catalog.tableExists(f"{database}.{name}"):
-            made_by = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {database}.{name}").collect()}
-            if made_by.get("declared_by") != "lakeshop":
+            if table_properties(spark, f"{database}.{name}").get("declared_by") != "lakeshop":
                 raise ValueError(f"{database}.{name} exists and was not declared by this function")
             spark.sql(f"DROP TABLE {database}.{name}")
         spark.sql(f"CREATE TABLE {database}.{name} ({cols}) USING parquet "
-                  f"LOCATION '{storage.join(location, database, name)}' TBLPROPERTIES ('declared_by' = 'lakeshop')")
+                  f"LOCATION '{storage.join(location, database, name)}' TBLPROPERTIES ('declared_by' = 'lakeshop', "
+                  f"'required_columns' = '{required}')")
         for i, f in enumerate(schema.fields, start=1):
             width = schemas.width_of(f.name) if isinstance(f.dataType, T.StringType) else None
             rows.append((name, i, f.name, _ddl_type(f), f.nullable and f.name != key,
@@ -83,6 +89,12 @@ def create_warehouse(spark: SparkSession, database: str, location: str) -> DataF
     return spark.createDataFrame(rows, out)
 
 
+def batch_digests(rows: DataFrame, batch: list[str]) -> DataFrame:
+    """The number of rows of every batch and a digest of their values, whatever their order."""
+    values = F.xxhash64(*[F.col(c) for c in sorted(rows.columns)])
+    return rows.groupBy(*batch).agg(F.count("*").alias("rows"), F.sum(values.cast("decimal(38,0)")).alias("digest"))
+
+
 class Warehouse:
     """Warehouse tables under one root folder."""
 
@@ -94,10 +106,6 @@ class Warehouse:
             "customer": (scd2.CUSTOMER_DIM, SnapshotOf(spark, storage.join(root, "dim_customer"), scd2.CUSTOMER_DIM)),
             "product": (scd2.PRODUCT_DIM, SnapshotOf(spark, storage.join(root, "dim_product"), scd2.PRODUCT_DIM)),
         }
-        self.fact_paths = {
-            "orders": storage.join(root, "fact_orders"),
-            "order_details": storage.join(root, "fact_order_details"),
-        }
         self.mart_path = storage.join(root, "sales_mart")
 
     # dimensions -------------------------------------------------------
@@ -113,24 +121,29 @@ class Warehouse:
         after writing the snapshot but before emptying the stage, the next
         run finds those files recorded and empties the stage first, so no
         change is merged twice.  Guarded merges also record which file
-        batches a snapshot holds and skip them if they are brought again.
+        batches a snapshot holds, with a digest of their rows, and skip them if
+        they are brought again unchanged; a corrected batch is merged.  Changes
+        that break a key or width rule fail the merge before it does anything.
         """
         spec, snaps = self.dims[which]
-        batches = ["ingestion_date", "batch_name"]
-        remembered = self.guarded and set(batches) <= set(silver.columns)
+        FA.check_load_rules(silver, spec.key, spec.table)
+        batch = ["ingestion_date", "batch_name"]
+        remembered = self.guarded and set(batch) <= set(silver.columns)
         merged_path = storage.join(self.root, f"merged_batches_{which}")
         if remembered:
-            schema = silver.select(*batches).schema.add("snapshot", T.LongType())
-            merged_before = storage.read_parquet(self.spark, merged_path, schema)
-            silver = silver.join(merged_before.where(F.col("snapshot") <= snaps.latest_id()).select(*batches).distinct(),
-                                 batches, "left_anti")
+            brought = materialize(batch_digests(silver, batch))
+            merged_before = storage.read_parquet(self.spark, merged_path, T.StructType(
+                [*brought.schema.fields, T.StructField("snapshot", T.LongType())]))
+            new = brought.join(merged_before.where(F.col("snapshot") <= snaps.latest_id()), brought.columns, "left_anti")
+            silver = silver.join(new.select(*batch), batch, "left_semi")
         stage = self.stage(which, silver)
         left_over = stage.fingerprint()
         if left_over and left_over == snaps.latest_source():
             stage.truncate()
         stage.append(silver)
         if remembered:
-            stage.read().select(*batches).distinct().coalesce(1).write.mode("overwrite").parquet(
+            # Beside those of a run that staged its batches and stopped before merging them.
+            new.coalesce(1).write.mode("append").parquet(
                 storage.join(merged_path, f"snapshot={snaps.latest_id() + 1}"))
         merged = scd2.scd2_merge(snaps.read(), stage.read(), spec, guarded=self.guarded)
         sid = snaps.write(merged, source=stage.fingerprint())
@@ -168,9 +181,20 @@ class Warehouse:
                 write_silver(rows, silver_path, "customers", rows_per_day=per_day)
 
     # facts ------------------------------------------------------------
+    def _fact_versions(self, which: str) -> list[str]:
+        """Folders of a fact, oldest first: the first one, then each finished correction."""
+        name = f"fact_{which}"
+        corrected = [d for d in storage.list_dirs(self.spark, self.root) if d.startswith(f"{name}_corrected=")
+                     and storage.exists(self.spark, storage.join(self.root, d, "_SUCCESS"))]
+        return [storage.join(self.root, d) for d in [name, *sorted(corrected)]]
+
+    def fact_path(self, which: str) -> str:
+        """Where the rows of a fact lie now."""
+        return self._fact_versions(which)[-1]
+
     def fact(self, which: str) -> DataFrame:
         schema = schemas.FACT_ORDERS if which == "orders" else schemas.FACT_ORDER_DETAILS
-        return storage.read_parquet(self.spark, self.fact_paths[which], schema)
+        return storage.read_parquet(self.spark, self.fact_path(which), schema)
 
     def append_fact(self, which: str, silver: DataFrame) -> None:
         """Append first arrivals of keys the fact lacks, after the load checks."""
@@ -180,12 +204,17 @@ class Warehouse:
         # Materialise before appending: the new rows are computed from the
         # fact itself, which the append then changes.
         new_rows = materialize(new_rows)
-        storage.write_parquet(new_rows, self.fact_paths[which], mode="append")
+        storage.write_parquet(new_rows, self.fact_path(which), mode="append")
 
     def correct_orders(self, corrections: DataFrame) -> None:
-        """Replace corrected orders in the stored order fact."""
-        corrected = materialize(CO.apply_corrections(self.fact("orders"), corrections))
-        storage.write_parquet(corrected, self.fact_paths["orders"], overwrite="static")
+        """Write the order fact anew with corrected orders replaced.
+
+        Readers go over to the new folder once it is complete, so a stop before
+        that leaves the fact as it was.
+        """
+        n = len(self._fact_versions("orders"))
+        storage.write_parquet(CO.apply_corrections(self.fact("orders"), corrections),
+                              storage.join(self.root, f"fact_orders_corrected={n:08d}"), overwrite="static")
 
     # mart -------------------------------------------------------------
     def build_mart(self, versions: str = "as_of") -> DataFrame:
@@ -228,6 +257,51 @@ class Warehouse:
         return out
 
 
+class DeclaredWarehouse(Warehouse):
+    """A warehouse whose tables are declared in the session's catalogue.
+
+    Each load writes new dimension snapshots and fact rows below the declared
+    tables' own folder.  When all of it is done and checked, the tables are
+    pointed at the new state; until then they show the former one.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, root: str, guarded: bool = True):
+        super().__init__(spark, root, guarded)
+        self.database = database
+        self.catalogue = create_warehouse(spark, database, root)
+        self.publish()
+
+    def load(self, *feeds: DataFrame, versions: str = "as_of") -> None:
+        super().load(*feeds, versions=versions)
+        self.publish()
+
+    def publish(self) -> None:
+        """Show the newest finished state of every table."""
+        places = {f"dim_{which}": snaps.latest_path() for which, (_, snaps) in self.dims.items()}
+        places |= {f"fact_{which}": self.fact_path(which) for which in ("orders", "order_details")}
+        for name, place in places.items():
+            if place is not None:
+                self.spark.sql(f"ALTER TABLE {self.database}.{name} SET LOCATION '{place}'")
+        for name in (*places, "stage_dim_customer", "stage_dim_product"):
+            self.spark.catalog.refreshTable(f"{self.database}.{name}")
+
+    def profile(self) -> DataFrame:
+        """Rows, NULLs and greatest text length of every column, one scan per table."""
+        out = None
+        for name in TABLES:
+            table = self.spark.table(f"{self.database}.{name}")
+            required = table_properties(self.spark, f"{self.database}.{name}")["required_columns"].split(",")
+            columns = [F.struct(
+                F.lit(f.name).alias("column_name"), F.lit(f.name in required).alias("required"), F.count("*").alias("rows"),
+                F.count_if(F.col(f.name).isNull()).alias("nulls"),
+                (F.max(F.char_length(f.name)) if f.dataType == T.StringType() else F.lit(None)).cast("int").alias("max_length"),
+            ) for f in table.schema.fields]
+            profile = table.agg(F.array(*columns).alias("columns")).select(
+                F.lit(name).alias("table_name"), F.explode("columns").alias("c")).select("table_name", "c.*")
+            out = profile if out is None else out.unionByName(profile)
+        return out
+
+
 class SnapshotOf(storage.SnapshotTable):
     """Snapshots of one dimension, with its stored schema."""
 

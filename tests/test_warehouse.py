@@ -9,7 +9,7 @@ from lakeshop import schemas
 from lakeshop.operators import facts as FA
 from lakeshop.operators import scd2
 from lakeshop.plans import daily, jobs
-from lakeshop.plans.warehouse import Warehouse
+from lakeshop.plans.warehouse import TABLES, DeclaredWarehouse, Warehouse
 from lakeshop.session import workspace
 
 
@@ -95,3 +95,46 @@ def test_foreign_tables_are_left_alone(spark, tmp_path):
         create_warehouse(spark, "made_up_sales", str(tmp_path))
     assert spark.table("made_up_sales.fact_orders").columns == ["mine"]
     spark.sql("DROP DATABASE made_up_sales CASCADE")
+
+
+def test_corrected_batch_is_merged_again(spark, small):
+    """A batch that lands anew under its name counts if its rows differ, and only then."""
+    silver = daily.silver_frame(jobs.bronze(spark, small), "customers")
+    base = silver.where("cdc_operation = 'I'").limit(1).withColumns({
+        "customer_id": F.lit("made-up"), "ingestion_date": F.lit("2025-03-10").cast("date"), "batch_name": F.lit("b")})
+
+    def sent(email, day):
+        at = F.lit(f"2025-03-{day:02d} 08:00:00").cast("timestamp_ntz")
+        return base.withColumns({"cust_email": F.lit(email), "updated_at": at, "record_start_ts": at})
+
+    wh = Warehouse(spark, workspace(spark, "test-corrected"))
+    for email, day in (("a@example.com", 1), ("b@example.com", 2), ("b@example.com", 2)):
+        wh.merge_dimension("customer", sent(email, day))
+    found = {(r["cust_email"], r["active_flag"]) for r in wh.dimension("customer").collect()}
+    assert found == {("a@example.com", 0), ("b@example.com", 1)}
+
+
+def test_declared_tables_hold_the_load(spark, small):
+    """The tables are filled themselves; a NULL key fails the load and changes none of them."""
+    feeds = [daily.silver_frame(jobs.bronze(spark, small), feed) for feed in daily.FEED_ORDER]
+    wh = DeclaredWarehouse(spark, "made_up_filled", workspace(spark, "test-declared"))
+    wh.load(*feeds)
+
+    def rows():
+        return {name: spark.table(f"made_up_filled.{name}").count() for name in (*TABLES, "stage_dim_customer", "stage_dim_product")}
+
+    first = rows()
+    counts = {r["table_name"]: r["rows"] for r in wh.counts().collect() if r["table_name"] != "sales_mart"}
+    assert first == {**counts, "stage_dim_customer": 0, "stage_dim_product": 0} and min(counts.values()) > 0
+    profile = {(r["table_name"], r["column_name"]): r for r in wh.profile().collect()}
+    assert {c for c, r in profile.items() if r["required"]} == {
+        ("dim_customer", "customer_sk"), ("dim_customer", "customer_id"), ("dim_product", "product_sk"),
+        ("dim_product", "product_id"), ("fact_orders", "order_id"), ("fact_order_details", "order_details_id")}
+    status = profile["fact_orders", "order_status"]
+    assert status["nulls"] == status["rows"] == first["fact_orders"] and status["max_length"] is None
+    # Rows made up for the test: a real customer whose key is blanked out.
+    bad = feeds[0].limit(1).withColumn("customer_id", F.lit(None).cast("string")).withColumn("batch_name", F.lit("bad"))
+    with pytest.raises(FA.LoadRejected):
+        wh.load(bad, *feeds[1:])
+    assert rows() == first
+    spark.sql("DROP DATABASE made_up_filled CASCADE")
