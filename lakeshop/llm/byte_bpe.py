@@ -6,7 +6,8 @@ its boundary is deleted and the two neighbouring ranks are refreshed.  Many
 short words are merged at once, one a row; long runs without a break use a heap
 and give the same parts.
 
-Words repeat, so each Python worker remembers the ids of those it has seen.
+Words repeat, so each Python worker remembers the ids of those it has seen, up to
+a bound in bytes.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 CHUNKS = re.compile(rb"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
 OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 SHORT_WORD = 32
-REMEMBERED = 800_000
+REMEMBERED_BYTES = 96 << 20
+ENTRY_BYTES = 170  # what a dictionary needs for two short byte strings beside their content
+TEXT_BYTES = 2 << 20  # texts that are encoded at once
 NEVER = 1 << 30
 
 
@@ -47,6 +50,28 @@ def byte_characters() -> list[str]:
     return [chr(b if b in shown else next(others)) for b in range(256)]
 
 
+class WordMemory(dict):
+    """The ids of words, by word, with a bound on their size."""
+
+    size = 0
+
+    def learn(self, words, ids) -> None:
+        words, ids = list(words), list(ids)
+        self.update(zip(words, ids))
+        self.size += sum(map(len, words)) + sum(map(len, ids)) + ENTRY_BYTES * len(words)
+
+    def trim(self, used=()) -> None:
+        """Beyond the bound, forget all words but those in ``used``, or all if these are too many."""
+        if self.size > REMEMBERED_BYTES:
+            kept = {w: self[w] for w in used if w in self}
+            self.clear()
+            self.size = 0
+            self.learn(kept, kept.values())
+            if self.size > REMEMBERED_BYTES // 2:
+                self.clear()
+                self.size = 0
+
+
 class RankArrays:
     """The merges of a BPE tokenizer file, applied to arrays of adjacent ranks."""
 
@@ -167,7 +192,7 @@ class RankedBpe:
             self.bytes_of[i] = token.encode("utf-8")
         by_length = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, by_length)) + ")") if by_length else None
-        self.remembered: dict[bytes, bytes] = {}
+        self.remembered = WordMemory()
 
     def _chunks(self, text: str) -> list[bytes]:
         """Pieces of the text that are encoded independently of each other."""
@@ -185,17 +210,18 @@ class RankedBpe:
     def encode_all(self, documents: list[str]) -> list[bytes]:
         """Each text's ids, as little-endian 32-bit integers."""
         split = [self._chunks(t) for t in documents]
-        known = self.remembered
-        if len(known) > REMEMBERED:
-            known.clear()
+        known, used = self.remembered, set(chain.from_iterable(split))
         for token, i in self.special.items():
             known[token.encode("utf-8")] = np.array([i], dtype="<i4").tobytes()
-        new = [c for c in set(chain.from_iterable(split)) if c not in known]
+        new = [c for c in used if c not in known]
         words = [[w.encode("utf-8") for w in WORDS.findall(c.decode("utf-8"))] for c in new]
         unknown = [w for w in set(chain.from_iterable(words)) if w not in known]
-        known.update(zip(unknown, self.merges.merge_all(unknown)))
-        known.update([(c, b"".join([known[w] for w in parts])) for c, parts in zip(new, words) if len(parts) > 1])
-        return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
+        known.learn(unknown, self.merges.merge_all(unknown))
+        several = [(c, parts) for c, parts in zip(new, words) if len(parts) > 1]
+        known.learn([c for c, _ in several], [b"".join([known[w] for w in parts]) for _, parts in several])
+        ids = [b"".join(map(known.__getitem__, chunks)) for chunks in split]
+        known.trim(used)
+        return ids
 
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.encode_all([text])[0], dtype="<i4").tolist()
@@ -215,6 +241,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _id_lists(ids: list[bytes]) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``token_ids`` of every whole text.
 
@@ -225,13 +256,9 @@ def encode_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", te
     """
     def encode(batches):
         bpe = load_bpe(tokenizer)
-        for part in bounded_slices(batches, "text"):
+        for part in bounded_slices(batches, "text", TEXT_BYTES):
             ids = bpe.encode_all(texts(part, "text"))
-            offsets = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)
-            flat = pa.array(np.frombuffer(b"".join(ids), dtype=np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), flat)],
-                names=["doc_id", "token_ids"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), _id_lists(ids)], names=["doc_id", "token_ids"])
 
     return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
             .mapInArrow(encode, "doc_id long, token_ids array<int>"))
@@ -253,3 +280,21 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
                                                  names=[*rows.schema.names, "text"])
 
     return encoded.mapInArrow(decode, "doc_id long, token_ids array<int>, text string")
+
+
+def round_trip_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id``, ``token_ids`` and the ``text`` decoded from them, for every whole text.
+
+    The same as decoding what :func:`encode_documents` gives, in one pass, so
+    that a task needs one Python worker and holds a few texts at once.
+    """
+    def convert(batches):
+        bpe = load_bpe(tokenizer)
+        for part in bounded_slices(batches, "text", TEXT_BYTES):
+            ids = bpe.encode_all(texts(part, "text"))
+            decoded = [bpe.decode(np.frombuffer(i, dtype="<i4").tolist()) for i in ids]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), _id_lists(ids), pa.array(decoded, pa.string())],
+                                             names=["doc_id", "token_ids", "text"])
+
+    return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+            .mapInArrow(convert, "doc_id long, token_ids array<int>, text string"))

@@ -8,10 +8,9 @@ for its length wins.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +18,8 @@ from lakeshop.llm.arrow_batches import bounded_slices
 
 UNDETERMINED = "und"
 SEGMENT = 512
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
+PIECES = 8  # places all over a text from which a sample is taken
 OTHER, PAD, GAP = 0, 1, 2  # classes of unknown characters, of no character and of non-letters
 
 
@@ -54,7 +54,7 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
 
 def _plain(text: str) -> str:
     """Lower-case letters with one space in place of anything between them."""
-    return " ".join(re.findall(r"[^\W\d_]+", text.lower()))
+    return " ".join(regex.findall(r"\p{L}+", text.lower()))
 
 
 class CrossParser:
@@ -128,9 +128,13 @@ def language_samples(docs: DataFrame, rows: int = 60, chars: int = 400, text: st
     """A bounded sample of labelled text for each language.
 
     Takes up to ``rows`` documents of each language, those with the smallest
-    hash of their id, and up to ``chars`` characters of each.  Documents
-    without a language or text are no examples.
+    hash of their id.  A text of more than ``chars`` characters gives that many,
+    in equal pieces from its beginning to its end.  Documents without a language
+    or text are no examples.
     """
+    piece, size = chars // PIECES, F.length(text)
+    pieces = F.concat_ws(" ", *[F.substring(text, F.floor(i * (size - piece) / (PIECES - 1)).cast("int") + 1, F.lit(piece))
+                                for i in range(PIECES)])
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     drawn = F.xxhash64(F.col(doc_id)).cast("double") / F.lit(2.0 ** 64) + 0.5
     sizes = labelled.groupBy(F.col(lang).alias("language")).agg(F.count("*").alias("n"))
@@ -140,7 +144,7 @@ def language_samples(docs: DataFrame, rows: int = 60, chars: int = 400, text: st
     share = F.element_at(F.create_map(*[F.lit(x) for pair in few.items() for x in pair]), F.col(lang))
     order = Window.partitionBy(lang).orderBy("drawn", doc_id)
     sample = (labelled.withColumn("drawn", drawn).where(F.col("drawn") <= share)
-              .select(lang, doc_id, "drawn", F.substring(text, 1, chars).alias("part"))
+              .select(lang, doc_id, "drawn", F.when(size > chars, pieces).otherwise(F.col(text)).alias("part"))
               .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= rows)
               .orderBy(lang, "nth").collect())
     samples: dict[str, str] = {}

@@ -46,7 +46,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
             .where(~F.col("line").isin("", "\r"))
             .select("doc_id", "line_no", "line", place.cast("decimal(32,0)").alias("place"),
-                    F.xxhash64("line").alias("h1"), F.xxhash64("line", F.lit(1)).alias("h2")))
+                    F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")))
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
@@ -191,7 +191,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without lines that repeat, exactly or nearly, an earlier one.
 
-    All columns stay; ``n_lines`` and ``n_dropped`` are added.  The order of
+    All columns stay; ``n_lines`` and ``n_dropped`` are added, or replaced.  The order of
     lines is that of document ids and then of places.  A document may lose all
     its lines and then has an empty text.  A NULL text stays NULL and has no
     lines.  Rows that repeat an id and text are treated alike.
@@ -200,11 +200,12 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     # A byte for each line up to the last dropped one, so that a line's fate is found in one step.
     marks = F.encode(F.array_join(F.transform("dropped", lambda n, i: F.concat(
         F.repeat(F.lit("0"), n - F.when(i > 0, F.element_at("dropped", i)).otherwise(-1) - 1), F.lit("1"))), ""), "UTF-8")
-    lines = F.split(F.col(text), "\n")
+    lines = F.split(F.col(f"row.{text}"), "\n")
     kept = F.filter(lines, lambda line, i: F.substring("marks", i + 1, F.lit(1)) != F.lit(b"1"))
-    joined = docs.join(dropped.select(F.col("doc_id").alias("id_of_dropped"), F.size("dropped").alias("n_dropped"),
-                                      marks.alias("marks")), F.col(doc_id) == F.col("id_of_dropped"), "left")
-    return joined.select(
-        *[F.when(F.col("marks").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text
-          else docs[c] for c in docs.columns],
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"))
+    joined = docs.select(F.struct("*").alias("row")).join(
+        dropped.select("doc_id", F.size("dropped").alias("n_dropped"), marks.alias("marks")),
+        F.col(f"row.{doc_id}") == F.col("doc_id"), "left")
+    fewer = F.when(F.col("marks").isNull(), F.col(f"row.{text}")).otherwise(F.array_join(kept, "\n"))
+    added = {"n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_dropped": F.coalesce("n_dropped", F.lit(0))}
+    return joined.select(*[fewer.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns if c not in added],
+                         *[value.alias(c) for c, value in added.items()])

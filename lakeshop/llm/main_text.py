@@ -33,13 +33,18 @@ CHROME = {"nav": "menu", "menu": "menu", "header": "header", "footer": "menu", "
           "dialog": "side", "button": "form"}
 ARTICLE = {"article", "main"}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-NAMES = [
-    ("menu", re.compile(r"\b(?:nav|navbar|navigation|menu|breadcrumbs?|footer|contentinfo|pagination|tags?|toc)\b")),
-    ("side", re.compile(r"\b(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|sidebar|complementary|widget"
-                        r"|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|related)\b")),
-    ("side", re.compile(r"\b(?:comments?|replies|respond|discussion|disqus)\b")),
-    ("header", re.compile(r"\b(?:header|masthead|site-title)\b")),
-]
+# Words of class names, ids and roles that tell what an element is for.
+NAMES = {
+    "menu": "nav navbar navigation menu breadcrumb breadcrumbs footer contentinfo pagination tag tags toc",
+    "side": "ad ads advert adverts advertisement banner sponsor sponsored promo sidebar complementary widget cookie cookies "
+            "consent notice alert popup modal newsletter subscribe share social related comment comments replies respond "
+            "discussion disqus",
+    "header": "header masthead title",
+}
+KIND_OF = {word: kind for kind, words in NAMES.items() for word in words.split()}
+# Words that may stand beside them in a name and say nothing else about the element.
+NEUTRAL = set("site page main top bottom left right primary secondary global wrapper wrap container box block area section "
+              "list bar inner outer content links items form".split())
 KINDS = ["menu", "side", "form", "header", "article", "heading"]
 
 # Made-up pages to learn from: pieces of markup and whether their text is part of the article.
@@ -85,12 +90,23 @@ LABELLED_PAGES = [
 ]
 
 
+def _named_kind(name: str) -> str | None:
+    """What a name such as ``site-footer`` or ``cookie_notice`` makes an element.
+
+    Every part of the name must be known.  Names such as ``has-sidebar``,
+    ``comments-open`` or ``tag-news`` tell about a page or its subject and
+    are no evidence.
+    """
+    parts = re.split("[-_]+", name.lower())
+    kinds = [KIND_OF[p] for p in parts if p in KIND_OF]
+    return kinds[0] if kinds and all(p in KIND_OF or p in NEUTRAL for p in parts) and name != "title" else None
+
+
 def _kinds(name: str, attributes: str) -> set[str]:
     kinds = {CHROME[name]} if name in CHROME else {"article"} if name in ARTICLE else set()
-    if attributes and "=" in attributes:
-        for values in NAMED.findall(attributes):
-            words = "".join(values).lower().replace("_", " ")
-            kinds.update(kind for kind, pattern in NAMES if pattern.search(words))
+    if attributes and "=" in attributes and name != "body":
+        found = {_named_kind(word) for values in NAMED.findall(attributes) for word in "".join(values).split()}
+        kinds |= found - {None}
     return kinds
 
 

@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeshop.llm.arrow_batches import bounded_slices, texts
-from lakeshop.llm.byte_bpe import RankArrays
+from lakeshop.llm.byte_bpe import TEXT_BYTES, RankArrays, WordMemory
 from lakeshop.session import materialize
 
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
 SHARD_TOKENS = 4 << 20
 ATTENTION_SHARE = 1 / 4096
-REMEMBERED = 1_200_000
 # Words that lower-casing alone normalises and that hold no special token.
 PLAIN = re.compile("[!-;=-~\xa1-\xac\xae-\u012f\u0131-\u017e]+")
 # The parts into which this kind of tokenizer splits a word.
@@ -52,14 +51,14 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         with open(path, encoding="utf-8") as f:
             self.merges = RankArrays(json.load(f))
-        self.remembered: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.remembered = WordMemory()
+        self.parts = WordMemory()
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         texts_of = [w.decode("utf-8") for w in words]
         split = [PARTS.findall(t.lower()) if PLAIN.fullmatch(t) else None for t in texts_of]
         new = list({p for parts in split if parts for p in parts if p not in self.parts})
-        self.parts.update(zip(new, self.merges.merge_all([p.encode("utf-8") for p in new])))
+        self.parts.learn(new, self.merges.merge_all([p.encode("utf-8") for p in new]))
         other = [t for t, parts in zip(texts_of, split) if parts is None]
         encoded = iter(self.tokenizer.encode_batch(other, add_special_tokens=False))
         return [np.array(next(encoded).ids, dtype="<u4").tobytes() if parts is None
@@ -68,13 +67,13 @@ class WordTokenizer:
     def encode_all(self, documents: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         split = [t.encode("utf-8").split() for t in documents]
-        known = self.remembered
-        if len(known) > REMEMBERED:
-            known.clear()
-            self.parts.clear()
-        new = [w for w in set(chain.from_iterable(split)) if w not in known]
-        known.update(zip(new, self._encode_words(new)))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        known, used = self.remembered, set(chain.from_iterable(split))
+        new = [w for w in used if w not in known]
+        known.learn(new, self._encode_words(new))
+        ids = [b"".join(map(known.__getitem__, words)) for words in split]
+        known.trim(used)
+        self.parts.trim()
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -93,7 +92,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
 
     def cut(batches):
         words = load_tokenizer(tokenizer)
-        for part in bounded_slices(batches, "text"):
+        for part in bounded_slices(batches, "text", TEXT_BYTES):
             rows = []
             for i, ids in zip(part.column("doc_id").to_pylist(), words.encode_all(texts(part, "text"))):
                 ids += end

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshop.llm.byte_bpe import decode_documents, encode_documents, tokenizer_file
+from lakeshop.llm.byte_bpe import round_trip_documents, tokenizer_file
 from lakeshop.llm.digest_index import DigestIndex
 from lakeshop.llm.language_id import language_samples, predict_languages
 from lakeshop.llm.line_dedup import drop_repeated_lines
@@ -38,9 +38,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, and digests of its ids and of the decoded text."""
-    tokenizer = tokenizer_file("byte_bpe_50k.json")
-    encoded = encode_documents(load_table(spark, folder, "documents"), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
+    converted = round_trip_documents(load_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return converted.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

@@ -27,6 +27,7 @@ BINS = 1024
 QUERY_BLOCK = 2048
 ROW_BLOCK = 1024
 EXACT_FLOAT = 2.0 ** 53
+NO_SCORE = -(1 << 62)
 MATCHES = "query_id long, rank int, vec_id long, score long"
 
 
@@ -44,15 +45,22 @@ def scaled_vectors(rows: DataFrame, vec_id: str, vector: str, scale: float) -> D
 
 
 def _score_blocks(batches, q_ids: np.ndarray, q: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row ids and their scores against all queries; a query's own row scores -inf."""
+    """Row ids and their scores against all queries, as whole numbers; a query's own row scores ``NO_SCORE``.
+
+    Long rows, whose scores floating point might round, are multiplied as integers.
+    """
+    longest = np.sqrt((q * q).sum(axis=1)).max()
     for batch in batches:
         ids = batch.column("vec_id").to_numpy(zero_copy_only=False)
         flat = batch.column("v").flatten().to_numpy(zero_copy_only=False)
         rows = flat.reshape(len(ids), q.shape[1])
         for at in range(0, len(ids), ROW_BLOCK):
-            own = ids[at:at + ROW_BLOCK]
-            scores = rows[at:at + ROW_BLOCK] @ q.T
-            scores[own[:, None] == q_ids[None, :]] = -np.inf
+            own, some = ids[at:at + ROW_BLOCK], rows[at:at + ROW_BLOCK]
+            long = np.sqrt((some * some).sum(axis=1)) * longest + 1 >= EXACT_FLOAT
+            scores = (np.where(long[:, None], 0, some) @ q.T).astype(np.int64)
+            if long.any():
+                scores[long] = some[long].astype(np.int64) @ q.T.astype(np.int64)
+            scores[own[:, None] == q_ids[None, :]] = NO_SCORE
             yield own, scores
 
 
@@ -66,9 +74,8 @@ def _histogram(q_ids, q, low: np.ndarray, width: int, k: int):
         total = np.zeros((len(q_ids), BINS + 1), dtype=np.int64)
         base = np.arange(len(q_ids)) * (BINS + 1)
         for _, scores in _score_blocks(batches, q_ids, q):
-            bins = np.floor((scores - low) / width)
-            held = bins >= 0
-            cells = (np.minimum(bins, BINS) + base)[held].astype(np.int64)
+            held = scores >= low
+            cells = (np.minimum(scores - low >> width.bit_length() - 1, BINS) + base)[held]
             total += np.bincount(cells, minlength=total.size).reshape(total.shape)
         above = total[:, ::-1].cumsum(axis=1)[:, ::-1] - total
         query, bins = np.nonzero((total > 0) & (above < k))
@@ -90,8 +97,8 @@ def _winners(q_ids, q, floor: np.ndarray, k: int):
             return [query[top], ids[top], score[top]]
 
         for ids, scores in _score_blocks(batches, q_ids, q):
-            row, query = np.nonzero((scores >= floor) & np.isfinite(scores))
-            found = [query, ids[row], scores[row, query].astype(np.int64)]
+            row, query = np.nonzero(scores >= floor)
+            found = [query, ids[row], scores[row, query]]
             kept = trim(*(np.concatenate(pair) for pair in zip(kept, found)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(q_ids[kept[0]]), pa.array(kept[1]), pa.array(kept[2])],
@@ -103,9 +110,9 @@ def _search_block(vectors: DataFrame, block: list, k: int, longest: float) -> Da
     q_ids = np.array([r["vec_id"] for r in block], dtype=np.int64)
     q = np.array([r["v"] for r in block], dtype=np.float64).reshape(len(block), -1)
     reach = float(np.sqrt((q * q).sum(axis=1)).max()) * longest + 1
-    if reach >= EXACT_FLOAT:
-        raise ArithmeticError("vector components are too large for exact whole-number scores")
-    low = np.full(len(block), -np.ceil(reach))
+    if reach >= -NO_SCORE // 2:
+        raise ArithmeticError("vector components are too large for scores of 64 bits")
+    low = np.full(len(block), -int(reach) - 1)
     width = 1
     while width * BINS <= 2 * reach + 2:
         width *= BINS

@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from lakeshop.llm.language_id import language_samples, predict_languages
 from lakeshop.llm.main_text import extract_main_text, main_text
 from lakeshop.llm.personal_data import (added_spans, exact_spans, find_personal_data, passes_luhn, redact,
@@ -78,12 +80,12 @@ def test_languages_of_held_out_documents(spark):
     for i in range(240):
         lang = draw.choice(list(sounds))
         rows.append((i, " ".join("".join(draw.choices(sounds[lang], k=3)) for _ in range(draw.randint(4, 300))), lang))
-    odd = [(900, None, "north"), (901, "", "south"), (902, "12 !? 3", "north"), (903, "漢字", None)]
+    odd = [(900, None, "north"), (901, "", "south"), (902, "12 !? 3", "north"), (903, "漢字", None), (904, "½ ² ①", None)]
     docs = spark.createDataFrame([*rows, *odd], "doc_id long, text string, lang string")
     found = {r["doc_id"]: r for r in predict_languages(docs, language_samples(docs.where("doc_id % 5 <> 0"))).collect()}
     held = [(i, lang) for i, _, lang in rows if i % 5 == 0]
     assert sum(found[i]["lang_pred"] == lang for i, lang in held) >= 0.97 * len(held)
-    assert [found[i]["lang_pred"] for i in (900, 901, 902)] == ["und"] * 3
+    assert [found[i]["lang_pred"] for i in (900, 901, 902, 904)] == ["und"] * 4
     assert found[903]["lang_pred"] in sounds and all(0 <= r["score"] <= 1 for r in found.values())
     none = predict_languages(docs, language_samples(docs.where("lang IS NULL AND text IS NULL")))
     assert {r["lang_pred"] for r in none.collect()} == {"und"}
@@ -110,6 +112,19 @@ def test_main_text_of_pages(spark):
     assert sorted((r["page_id"], r["text"]) for r in found) == [(1, expected), (1, expected), (2, ""), (3, "")]
 
 
+@pytest.mark.parametrize("name", ["tag-news", "comments-open", "has-sidebar", "cookie-ready", "notice-1", "post"])
+@pytest.mark.parametrize("outer", ["body", "div", "article"])
+def test_names_of_outer_elements_do_not_hide_the_article(name, outer):
+    # Made-up pages whose outer element bears a name with a telling word in it.
+    text = ["Storks are back", "The first pair came over the hills on Monday and took its old nest on the mill.",
+            "More are expected before the end of the month."]
+    page = ("<html><nav class=main-nav><a href=/>Home</a> <a href=/n>News</a></nav>"
+            f"<{outer} class='{name} wide'><h1>{text[0]}</h1><p>{text[1]}</p><p>{text[2]}</p></{outer}>"
+            "<div class='cookie-notice'>We use cookies to make these pages work better for you and for us</div>"
+            "<div id=site-footer>Printed and published in the town by the river since the year of the flood</div></html>")
+    assert main_text(page) == "\n\n".join(text)
+
+
 def test_archives_round_trip(spark):
     long = "line\r\n\r\nWARC/1.1\r\n" * 200_000
     bodies = ["short", "short", "é" * 500, "é" * 500, "é" * 500, None, "", long, long, "a" * 999, "a" * 999]

@@ -12,6 +12,7 @@ def test_search_equals_brute_force(spark):
     draw = random.Random(6)
     vectors = {i: [draw.gauss(0, 0.3) for _ in range(8)] for i in range(300)}
     vectors |= {i: [0.25] * 8 for i in range(300, 330)} | {330: [0.5, 0.5], 331: [0.1, 0.9], 332: [0.0] * 8}
+    vectors |= {340: [1e6 + 1 / 256] * 8, 350: [1e6] * 8, 360: [-1e6] * 7 + [0.5]}  # beyond what floating point multiplies exactly
     odd = {400: None, 401: [None] * 8, 402: [float("nan")] * 8, 403: [float("inf")] + [0.1] * 7}
     table = spark.createDataFrame(list((vectors | odd).items()), "vec_id long, embedding array<double>").repartition(4)
     whole = {i: [math.floor(256 * x) for x in v] for i, v in vectors.items()}
