@@ -53,7 +53,9 @@ def byte_characters() -> list[str]:
 class WordMemory(dict):
     """The ids of words, by word, with a bound on their size."""
 
-    size = 0
+    def __init__(self, most_bytes: int = REMEMBERED_BYTES):
+        super().__init__()
+        self.most_bytes, self.size = most_bytes, 0
 
     def learn(self, words, ids) -> None:
         words, ids = list(words), list(ids)
@@ -62,12 +64,12 @@ class WordMemory(dict):
 
     def trim(self, used=()) -> None:
         """Beyond the bound, forget all words but those in ``used``, or all if these are too many."""
-        if self.size > REMEMBERED_BYTES:
+        if self.size > self.most_bytes:
             kept = {w: self[w] for w in used if w in self}
             self.clear()
             self.size = 0
             self.learn(kept, kept.values())
-            if self.size > REMEMBERED_BYTES // 2:
+            if self.size > self.most_bytes // 2:
                 self.clear()
                 self.size = 0
 

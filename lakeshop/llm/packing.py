@@ -30,6 +30,7 @@ END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
 SHARD_TOKENS = 4 << 20
 ATTENTION_SHARE = 1 / 4096
+WORD_BYTES, PART_BYTES = 160 << 20, 48 << 20  # what a worker remembers of words and of their parts
 # Words that lower-casing alone normalises and that hold no special token.
 PLAIN = re.compile("[!-;=-~\xa1-\xac\xae-\u012f\u0131-\u017e]+")
 # The parts into which this kind of tokenizer splits a word.
@@ -51,8 +52,8 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         with open(path, encoding="utf-8") as f:
             self.merges = RankArrays(json.load(f))
-        self.remembered = WordMemory()
-        self.parts = WordMemory()
+        self.remembered = WordMemory(WORD_BYTES)
+        self.parts = WordMemory(PART_BYTES)
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         texts_of = [w.decode("utf-8") for w in words]
