@@ -19,6 +19,7 @@ from lakeshop.operators import facts as FA
 from lakeshop.operators import mart as MA
 from lakeshop.operators import scd2
 from lakeshop.operators import transforms as X
+from lakeshop.operators.baskets import bought_together
 from lakeshop.operators.corrections import order_corrections
 from lakeshop.operators.prices import price_at
 from lakeshop.plans import daily, storage
@@ -252,6 +253,11 @@ def load_fact_order_details(spark: SparkSession, root: str) -> DataFrame:
     return wh.fact("order_details")
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of products that share an order: how often, and how much more than by chance."""
+    return bought_together(materialize(fact_order_details_frame(spark, root)))
+
+
 # ---------------------------------------------------------------- mart
 def _mart(spark: SparkSession, root: str, versions: str, keep: tuple[str, ...] = ()) -> DataFrame:
     guarded = versions != "all"
