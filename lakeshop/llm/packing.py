@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeshop.llm.arrow_batches import bounded_slices, texts
-from lakeshop.llm.byte_bpe import TEXT_BYTES, RankArrays, WordMemory
+from lakeshop.llm.byte_bpe import RankArrays, WordMemory
 from lakeshop.session import materialize
 
 END_OF_DOCUMENT = 2
@@ -93,7 +93,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
 
     def cut(batches):
         words = load_tokenizer(tokenizer)
-        for part in bounded_slices(batches, "text", TEXT_BYTES):
+        for part in bounded_slices(batches, "text"):
             rows = []
             for i, ids in zip(part.column("doc_id").to_pylist(), words.encode_all(texts(part, "text"))):
                 ids += end
