@@ -146,6 +146,33 @@ def charm_prices(prices: DataFrame) -> DataFrame:
                     charm_price("price", F.col("_low"), F.col("_high")).alias("charm_price")))
 
 
+# How product files write a time, and what they may hold as a price.
+FEED_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}$"
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def product_record_rules() -> list[tuple[str, Column]]:
+    """Why a product record, split into texts, cannot go on to the product dimension.
+
+    A record with a wrong number of fields has no other reason, since its values
+    may stand in the wrong columns.  Deletes need neither price nor category.
+    """
+    whole = F.col("n_fields") == F.col("n_header")
+    priced = whole & ~F.col("op").eqNullSafe("D")
+    price = F.expr("try_cast(price AS DOUBLE)")
+    good_price = F.col("price").rlike(NUMBER) & (price > 0) & (price < float("inf"))
+    good_time = F.col("updated_at").rlike(FEED_TIME) & F.col("updated_at").try_cast("timestamp_ntz").isNotNull()
+    return [
+        ("field_count", ~whole),
+        ("null_key", whole & F.col("productId").isNull()),
+        ("bad_op", whole & ~F.coalesce(F.col("op").isin("I", "U", "D"), F.lit(False))),
+        ("bad_time", whole & ~F.coalesce(good_time, F.lit(False))),
+        ("bad_price", priced & ~F.coalesce(good_price, F.lit(False))),
+        ("bad_category", priced & ~F.coalesce(
+            F.col("productCategory").isin([name for name, *_ in CATEGORY_PRICES]), F.lit(False))),
+    ]
+
+
 def reprice_band(category) -> tuple[Column, Column]:
     lows = _category_map({k: F.lit(v[0]) for k, v in REPRICE_BANDS.items()})
     highs = _category_map({k: F.lit(v[1]) for k, v in REPRICE_BANDS.items()})

@@ -17,12 +17,14 @@ from lakeshop.operators import quality as Q
 from lakeshop.operators import reports as RP
 from lakeshop.operators import retail as RT
 from lakeshop.operators import scd2
+from lakeshop.operators.calendar_fit import fit_calendar_factors
 from lakeshop.operators import sampling as SA
 from lakeshop.operators import synth as SY
 from lakeshop.operators import transforms as X
 from lakeshop.plans import daily, jobs, storage
 from lakeshop.plans.warehouse import Warehouse
 from lakeshop.session import materialize, workspace
+from lakeshop.sources import product_files as PF
 from lakeshop.sources import tables
 
 SEED = 20250101
@@ -95,13 +97,17 @@ def check_max_length(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _quarantine_job(spark, name: str, good: DataFrame, bad: DataFrame, feed: str, columns: list[str]) -> DataFrame:
-    """Store bad rows with their reasons; carry good rows to Silver and on to the fact."""
+    """Store bad rows with their reasons; carry good rows to Silver and on to the warehouse."""
     base = workspace(spark, f"quarantine-{name}")
     bad_path = storage.join(base, "quarantine")
     storage.write_parquet(bad.select(*columns), bad_path, partition_by=["feed_date"], overwrite="static")
     silver = daily.silver_frame(_good_bronze(feed, good), feed)
-    daily.write_silver(silver, storage.join(base, "silver", feed), feed)
-    Warehouse(spark, base).append_fact(feed, silver)
+    per_day = {r["feed_date"]: r["count"] for r in good.groupBy("feed_date").count().collect()}
+    daily.write_silver(silver, storage.join(base, "silver", feed), feed, rows_per_day=per_day)
+    if feed == "products":
+        Warehouse(spark, base).merge_dimension("product", silver)
+    else:
+        Warehouse(spark, base).append_fact(feed, silver)
     return storage.read_as(spark, bad_path, bad.select(*columns).schema)
 
 
@@ -109,7 +115,8 @@ def _good_bronze(feed: str, good: DataFrame) -> daily.Bronze:
     empty = good.limit(0)
     return daily.Bronze(customers=empty, product_files=empty,
                         orders=good if feed == "orders" else empty,
-                        order_details=good if feed == "order_details" else empty)
+                        order_details=good if feed == "order_details" else empty,
+                        records=good if feed == "products" else None)
 
 
 def quarantine_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -147,6 +154,16 @@ def quarantine_orders(spark: SparkSession, root: str) -> DataFrame:
                            ["feed_date", "batch_name", "line_no", "orderId", "reasons"])
 
 
+def quarantine_product_records(spark: SparkSession, root: str) -> DataFrame:
+    """Raw product records that are malformed, or cannot be versioned or priced."""
+    records = materialize(PF.split_product_files(tables.product_files(spark, root)))
+    good, bad = Q.quarantine(records, RT.product_record_rules())
+    whole = F.col("n_fields") == F.col("n_header")
+    return _quarantine_job(spark, "products", PF.typed_product_records(good),
+                           bad.withColumn("productId", F.when(whole, F.col("productId"))), "products",
+                           ["feed_date", "batch_name", "line_no", "productId", "reasons"])
+
+
 def duplicate_feed_rows(spark: SparkSession, root: str) -> DataFrame:
     """File lines that landed more than once in the three row feeds."""
     return (Q.duplicate_rows(_customers(spark, root), "customers")
@@ -307,10 +324,24 @@ def _first_order_arrivals(spark, root) -> DataFrame:
                            ["orderId"], Q.FILE_POSITION)
 
 
+def _orders_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return _first_order_arrivals(spark, root).where(F.col("orderDate").isNotNull()).groupBy(
+        F.to_date("orderDate").alias("day")).agg(F.count(F.lit(1)).alias("actual"))
+
+
+def fit_order_calendar_factors(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar's multipliers as the year's orders show them, beside the configured ones."""
+    days = spark.range(1).select(C.calendar(YEAR_START, YEAR_END, "day"))
+    counts = days.join(_orders_per_day(spark, root), "day", "left").select(
+        "day", F.coalesce("actual", F.lit(0)).alias("orders"))
+    configured = F.create_map(*[F.lit(x) for pair in (
+        ("weekend", RT.WEEKEND_LIFT), ("month_end", RT.MONTH_END_LIFT), ("holiday_season", RT.SEASON_LIFT)) for x in pair])
+    return fit_calendar_factors(counts).withColumn("configured", F.try_element_at(configured, F.col("factor_name")))
+
+
 def orders_vs_expected_volume(spark: SparkSession, root: str) -> DataFrame:
     """Actual distinct orders per day against the calendar model."""
-    actual = _first_order_arrivals(spark, root).where(F.col("orderDate").isNotNull()).groupBy(
-        F.to_date("orderDate").alias("day")).agg(F.count(F.lit(1)).alias("actual"))
+    actual = _orders_per_day(spark, root)
     model = expected_order_volume(spark, root)
     return (model.join(actual, "day", "left")
             .select("day", F.coalesce("actual", F.lit(0)).cast("long").alias("actual"), "expected",

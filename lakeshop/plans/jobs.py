@@ -117,7 +117,14 @@ CUSTOMER_FILE = T.StructType(schemas.file_schema(schemas.CUSTOMER_FEED_FIELDS).f
                              + [T.StructField("line_no", T.IntegerType())])
 PRODUCT_FILE = T.StructType(schemas.file_schema(schemas.PRODUCT_FEED_FIELDS).fields
                             + [T.StructField("line_no", T.IntegerType())])
-LAUNCH_TS = "2025-01-01 00:00:00"
+LAUNCH_TS = f"{C.LAUNCH} 00:00:00"
+# A batch of the order history may be many files, so its lines are numbered within each file.
+INITIAL_FILES = {
+    "customers": CUSTOMER_FILE,
+    "products": PRODUCT_FILE,
+    "orders": schemas.file_schema(schemas.ORDER_FEED_FIELDS),
+    "order_details": schemas.file_schema(schemas.ORDER_LINE_FEED_FIELDS),
+}
 
 
 def bronze_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -134,38 +141,77 @@ def bronze_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return BZ.read_bronze(spark, landing, "customers", CUSTOMER_FILE)
 
 
+def _land_initial(spark: SparkSession, bronze_root: str, feed: str, rows: DataFrame, files: int = 1) -> DataFrame:
+    """Land a batch in Bronze under the launch date with fresh audit stamps; return the date's rows."""
+    file_schema = INITIAL_FILES[feed]
+    rows = X.stamp_audit_columns(rows, op="I", run_ts=LAUNCH_TS, source="data_generator")
+    BZ.write_bronze(rows.withColumn("feed_date", F.lit(C.LAUNCH).cast("date")), bronze_root, feed, file_schema.fieldNames(),
+                    order_col="line_no" if "line_no" in rows.columns else None, files=files)
+    return BZ.read_bronze(spark, bronze_root, feed, file_schema, days=[C.LAUNCH])
+
+
+def initial_load(spark: SparkSession, root: str, base: str, history: bool) -> daily.Bronze:
+    """Land the initial batches below ``base`` and take the launch date to Silver.
+
+    With ``history``, every order and order line of the feeds, as it first
+    arrived, lands beside the customers and products, spread over as many files
+    as its size asks for.  A repeated load replaces its own batches only.
+    Returns what has landed for the date.
+    """
+    bronze_root = storage.join(base, "bronze")
+    records = parse_product_files(spark, root).where(F.col("batch_name").startswith("products_initial"))
+    customers = tables.customer_feed(spark, root).where(F.col("batch_name").startswith("customers_initial"))
+    feeds = {"orders": tables.order_feed(spark, root).limit(0), "order_details": tables.order_line_feed(spark, root).limit(0)}
+    if history:
+        for feed, rows in (("orders", tables.order_feed(spark, root)), ("order_details", tables.order_line_feed(spark, root))):
+            first = materialize(X.first_per_key(rows, [schemas.FEEDS[feed][1]], ["feed_date", "batch_name", "line_no"]))
+            feeds[feed] = _land_initial(
+                spark, bronze_root, feed, first.drop("line_no").withColumn("batch_name", F.lit(f"{feed}_history")),
+                files=-(-first.count() // daily.ROWS_PER_FILE))
+    landed = _land_initial(spark, bronze_root, "products", records)
+    b = daily.Bronze(customers=_land_initial(spark, bronze_root, "customers", customers), product_files=landed.limit(0),
+                     records=landed, **feeds)
+    daily.run_daily(spark, b, storage.join(base, "silver"), days=[C.LAUNCH],
+                    feeds=daily.FEED_ORDER if history else ["customers", "products"])
+    return b
+
+
+def _silver_of_launch(spark: SparkSession, base: str, b: daily.Bronze, feed: str) -> DataFrame:
+    path = storage.join(base, "silver", feed)
+    expected = daily.silver_frame(b, feed)
+    if not storage.exists(spark, path):
+        return expected.limit(0)
+    return storage.read_as(spark, path, expected.schema).where(F.col("ingestion_date") == F.lit(C.LAUNCH).cast("date"))
+
+
 def run_initial_load(spark: SparkSession, root: str) -> DataFrame:
     """Land the initial customer and product batches under 2025-01-01 with fresh
     audit stamps, then run the daily job for that date from Bronze."""
-    landing = workspace(spark, "initial")
-    bronze_root = storage.join(landing, "bronze")
-    silver_root = storage.join(landing, "silver")
-    day = "2025-01-01"
-    customers = tables.customer_feed(spark, root).where(F.col("batch_name").startswith("customers_initial"))
-    records = parse_product_files(spark, root).where(F.col("batch_name").startswith("products_initial"))
-    stamp = dict(op="I", run_ts=LAUNCH_TS, source="data_generator")
-    customers = X.stamp_audit_columns(customers, **stamp).withColumn("feed_date", F.lit(day).cast("date"))
-    records = X.stamp_audit_columns(records, **stamp).withColumn("feed_date", F.lit(day).cast("date"))
-    BZ.write_bronze(customers, bronze_root, "customers", CUSTOMER_FILE.fieldNames())
-    BZ.write_bronze(records, bronze_root, "products", PRODUCT_FILE.fieldNames())
-    landed_customers = BZ.read_bronze(spark, bronze_root, "customers", CUSTOMER_FILE, days=[day])
-    landed_products = BZ.read_bronze(spark, bronze_root, "products", PRODUCT_FILE, days=[day])
-    empty = tables.order_feed(spark, root).limit(0)
-    b = daily.Bronze(customers=landed_customers, product_files=landed_products.limit(0),
-                     orders=empty, order_details=tables.order_line_feed(spark, root).limit(0),
-                     records=landed_products)
-    daily.run_daily(spark, b, silver_root, days=[day], feeds=["customers", "products"])
+    base = workspace(spark, "initial")
+    b = initial_load(spark, root, base, history=False)
     out = []
-    for feed, landed in (("customers", landed_customers), ("products", landed_products)):
-        silver = daily.read_silver(spark, silver_root, feed).where(
-            F.col("ingestion_date").cast("date") == F.lit(day).cast("date"))
+    for feed, landed in (("customers", b.customers), ("products", b.records)):
         out.append(spark.range(1).select(
             F.lit(feed).alias("feed"),
             landed.select(F.count(F.lit(1)).cast("long")).scalar().alias("bronze_rows"),
-            silver.select(F.count(F.lit(1)).cast("long")).scalar().alias("silver_rows")))
+            _silver_of_launch(spark, base, b, feed).select(F.count(F.lit(1)).cast("long")).scalar().alias("silver_rows")))
     return out[0].unionByName(out[1])
 
 
+def load_order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Run the initial load with a year of orders; each order with its lines and units."""
+    base = workspace(spark, "history")
+    return order_history(spark, base, initial_load(spark, root, base, history=True))
+
+
+def order_history(spark: SparkSession, base: str, b: daily.Bronze) -> DataFrame:
+    """The Silver orders of the launch date with the number of their lines and units."""
+    lines = _silver_of_launch(spark, base, b, "order_details").groupBy("order_id").agg(
+        F.count("*").alias("lines"), F.sum("product_quantity").alias("units"))
+    return (_silver_of_launch(spark, base, b, "orders").select(*schemas.SILVER_ORDER_COLUMNS).join(lines, "order_id", "left")
+            .withColumn("lines", F.coalesce("lines", F.lit(0).cast("long"))))
+
+
 # ---------------------------------------------------------- dimensions
 def _silver_changes(spark: SparkSession, root: str, which: str) -> DataFrame:
     b = bronze(spark, root)
@@ -317,6 +363,23 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return wh.counts()
 
 
+def daily_load_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing date: Silver rows, fact rows appended, dimension versions opened and closed."""
+    return load_account(spark, bronze(spark, root))
+
+
+def load_account(spark: SparkSession, b: daily.Bronze) -> DataFrame:
+    """Load the landed feeds into empty tables and account for every landing date."""
+    base = workspace(spark, "daily-load")
+    silver_rows = daily.run_daily(spark, b, storage.join(base, "silver"))
+    wh = Warehouse(spark, storage.join(base, "warehouse"), guarded=True)
+    wh.load(*[daily.silver_frame(b, feed) for feed in daily.FEED_ORDER])
+    silver = silver_rows.groupBy("feed_date").pivot("feed", list(daily.FEED_ORDER)).agg(F.sum("rows"))
+    silver = silver.withColumnsRenamed({feed: f"silver_{feed}" for feed in daily.FEED_ORDER})
+    # Every date with a file is among the Silver counts, header-only files included.
+    return silver.join(wh.changes_by_day(), "feed_date", "left").na.fill(0)
+
+
 def fill_declared_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Declare the warehouse, fill the declared tables by the full load and profile every column."""
     b = bronze(spark, root)

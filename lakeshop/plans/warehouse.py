@@ -242,6 +242,29 @@ class Warehouse:
         ])
         self.refresh_mart(versions)
 
+    def changes_by_day(self) -> DataFrame:
+        """What each landing date added: ``feed_date`` and one count per kind of change.
+
+        A version starts with the date whose merge opened it and ends a second
+        before the date that closed it, and a fact row keeps its landing date,
+        so one load of many dates is accounted for without loading them singly.
+        Days without changes are absent; counts of other kinds are NULL.  Holds for guarded
+        merges, where at most one version of a key is active.
+        """
+        out = None
+        for which in ("orders", "order_details"):
+            day = self.fact(which).select(F.col("ingestion_date").alias("feed_date"), F.lit(f"{which}_appended").alias("kind"))
+            out = day if out is None else out.unionByName(day)
+        for which in self.dims:
+            closed = F.when(F.col("active_flag") == 0, F.col("record_end_ts") + F.expr("INTERVAL 1 SECOND"))
+            days = self.dimension(which).select(F.explode(F.array(
+                F.struct(F.to_date("record_start_ts").alias("feed_date"), F.lit(f"{which}_versions_opened").alias("kind")),
+                F.struct(F.to_date(closed).alias("feed_date"), F.lit(f"{which}_versions_closed").alias("kind")))).alias("c"))
+            out = out.unionByName(days.select("c.*").where("feed_date IS NOT NULL"))
+        return out.groupBy("feed_date").pivot("kind", [
+            "orders_appended", "order_details_appended", *[f"{which}_versions_{change}" for which in self.dims
+                                                           for change in ("opened", "closed")]]).count()
+
     def counts(self) -> DataFrame:
         parts = [
             ("dim_customer", self.dimension("customer")),

@@ -26,6 +26,8 @@ _RAW_SCHEMA = T.StructType(
         T.StructField("feed_date", T.DateType()),
         T.StructField("batch_name", T.StringType()),
         T.StructField("line_no", T.IntegerType()),
+        T.StructField("n_fields", T.IntegerType()),
+        T.StructField("n_header", T.IntegerType()),
     ]
 )
 
@@ -59,12 +61,23 @@ def _record_splitter(header_cols: list[str], out_cols: list[str]):
                     out["feed_date"].append(feed_date)
                     out["batch_name"].append(batch_name)
                     out["line_no"].append(n)
+                    out["n_fields"].append(len(rec))
+                    out["n_header"].append(len(rows[0]))
                 if out["line_no"]:
                     yield pd.DataFrame(out, columns=out_cols)
 
     return split
 
 
+def split_product_files(files: DataFrame) -> DataFrame:
+    """Every data record of ``files`` as texts, with its number of fields and its header's.
+
+    Fields beyond the header's are left out and missing ones are NULL, like
+    empty ones.
+    """
+    splitter = _record_splitter(list(schemas.PRODUCT_FILE_HEADER), _RAW_SCHEMA.fieldNames())
+    return files.select("feed_date", "batch_name", "body").mapInPandas(splitter, _RAW_SCHEMA)
+
 
 def typed_product_records(raw: DataFrame) -> DataFrame:
     """Apply the product feed's declared types to string records."""
@@ -85,6 +98,4 @@ def parse_product_files(files: DataFrame) -> DataFrame:
     ``files`` has ``feed_date``, ``batch_name`` and ``body`` (the whole file).
     A repeated line gives two records; a header-only file gives none.
     """
-    splitter = _record_splitter(list(schemas.PRODUCT_FILE_HEADER), _RAW_SCHEMA.fieldNames())
-    raw = files.select("feed_date", "batch_name", "body").mapInPandas(splitter, _RAW_SCHEMA)
-    return typed_product_records(raw)
+    return typed_product_records(split_product_files(files))
