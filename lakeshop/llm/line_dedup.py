@@ -5,8 +5,8 @@ row.  Each distinct line of five characters or more gets independent MinHash
 values over all its five-character shingles, so that no text needs spaces.
 Lines that agree in a band of values are candidates, and a pair counts if the
 exact Jaccard similarity of the same shingles is at least ``SIMILARITY``.
-Pairs whose shingle counts and parity bits prove them to be less similar are
-left out before their texts are compared.  Union-find over these pairs gives
+Pairs whose shingle counts and bits prove them to be less similar are left out
+before their texts are compared.  Union-find over these pairs gives
 groups of lines, of which the first in document order stays.
 """
 
@@ -21,12 +21,13 @@ from lakeshop.session import workspace
 SIMILARITY = 0.8
 SHINGLE = 5
 SMALL_BUCKET = 16
-# A pair of similarity s agrees in all values of a band with probability s ** 5, and so
-# shares one of the 12 bands with 0.99 at 0.8.  With fewer values a band, large corpora
-# have too many unlike lines that agree by chance.
-BANDS, BAND_VALUES = 12, 5
+# A line's shingles are dealt into parts by their hash, and each part is signed by the
+# least and greatest of a few further hashes.  A band takes its values from different
+# parts.  A pair of similarity s agrees in all values of a band with probability near
+# s ** 5, and so shares one of the 16 bands with 0.99 at 0.8.
+PARTS, PART_HASHES = 8, 5
+BANDS, BAND_VALUES = 16, 5
 ALL_SHINGLES = rf"(?s)(?=(.{{{SHINGLE}}}))"
-PARITY_WORDS = 8
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -36,13 +37,18 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _most_lines() -> Column:
+    """More than the lines of any text, so that places grow with ids and then with lines."""
+    return F.lit(10_000_000_000).cast("decimal(11,0)")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line, its place in the corpus and its digest.
 
     Empty lines separate paragraphs and are left out, also those of texts whose
     lines end in a carriage return.
     """
-    place = F.col("doc_id").cast("decimal(20,0)") * F.lit(10_000_000_000).cast("decimal(11,0)") + F.col("line_no")
+    place = F.col("doc_id").cast("decimal(20,0)") * _most_lines() + F.col("line_no")
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
             .where(~F.col("line").isin("", "\r"))
             .select("doc_id", "line_no", "line", place.cast("decimal(32,0)").alias("place"),
@@ -56,24 +62,45 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def _signed(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``id``, ``copies`` and the keys of all ``bands`` of each distinct line that has shingles.
+    """``id``, ``copies``, ``marks`` and the keys of all ``bands`` of each distinct line that has shingles.
 
-    The texts are dealt by place once; the least and the greatest of each hash
-    over a line's shingles are then found where the line is.
+    The texts are dealt by place once; each shingle is then hashed where its line
+    is and touches the values of one part only.  ``marks`` hold the number of
+    shingles, repeats included, and 64 bits for each part, of which every
+    shingle sets one.
     """
-    texts = (lines.where(F.length("line") >= SHINGLE).select("place", "line")
-             .join(distinct.select("place", "id", "copies").hint("merge"), "place")
-             .select("place", "id", "copies", F.split("line", "").alias("chars")))
-    starts = texts.select("*", F.explode(F.sequence(F.lit(0), F.size("chars") - SHINGLE)).alias("at"))
-    shingles = starts.select("place", "id", "copies", F.xxhash64(
-        *[F.get("chars", F.col("at") + n) for n in range(SHINGLE)]).alias("shingle"))
-    n_values = BANDS * BAND_VALUES
-    hashed = shingles.select("place", "id", "copies", *[
-        F.xxhash64("shingle", F.lit(n)).alias(f"hash{n}") for n in range(n_values // 2)])
-    values = hashed.groupBy("place").agg(F.min("id").alias("id"), F.min("copies").alias("copies"), *[
-        (F.max if n % 2 else F.min)(f"hash{n // 2}").alias(f"value{n}") for n in range(n_values)])
-    bands = [F.xxhash64(F.lit(n), *[f"value{n * BAND_VALUES + m}" for m in range(BAND_VALUES)]) for n in range(BANDS)]
-    return _stored(values.select("id", "copies", F.array(*bands).alias("bands")), "line-bands")
+    # Whole numbers as keys: a decimal place would be dearer to group by than all hashes.
+    firsts = distinct.select(F.floor(F.col("place") / _most_lines()).cast("long").alias("doc_id"),
+                             F.pmod("place", _most_lines()).cast("int").alias("line_no"), "id", "copies")
+    texts = (lines.where(F.length("line") >= SHINGLE).select("doc_id", "line_no", "line")
+             .join(firsts.hint("merge"), ["doc_id", "line_no"])
+             .select("doc_id", "line_no", "id", "copies", F.explode(
+                 F.regexp_extract_all("line", F.lit(ALL_SHINGLES), F.lit(1))).alias("text")))
+    shingles = texts.select("doc_id", "line_no", "id", "copies", F.xxhash64("text").alias("shingle"))
+    hashed = shingles.select(
+        "doc_id", "line_no", "id", "copies", F.col("shingle").bitwiseAND(F.lit(PARTS - 1)).alias("part"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("shingle", 8).bitwiseAND(F.lit(63)).cast("int")).alias("bit"),
+        *[F.xxhash64("shingle", F.lit(n)).alias(f"hash{n}") for n in range(PART_HASHES)])
+    values = [pick(f"hash{n}") for n in range(PART_HASHES) for pick in (F.min, F.max)]
+    parts = hashed.groupBy("doc_id", "line_no", "part").agg(
+        F.min("id").alias("id"), F.min("copies").alias("copies"), F.count("*").alias("n"), F.bit_or("bit").alias("bits"),
+        *[value.alias(f"value{n}") for n, value in enumerate(values)])
+    signed = parts.groupBy("doc_id", "line_no").agg(
+        F.min("id").alias("id"), F.min("copies").alias("copies"), F.sum("n").alias("n"),
+        F.map_from_entries(F.collect_list(F.struct("part", F.struct(
+            "bits", *[f"value{n}" for n in range(len(values))]).alias("signed")))).alias("parts"))
+    # Parts as columns, NULL where no shingle fell.
+    wide = signed.select("id", "copies", "n", *[
+        F.try_element_at("parts", F.lit(part).cast("long")).alias(f"part{part}") for part in range(PARTS)])
+
+    def band(number: int) -> Column:
+        places = [divmod(number * BAND_VALUES + m, PARTS) for m in range(BAND_VALUES)]
+        taken = [F.col(f"part{part}.value{value}") for value, part in places]
+        return F.when(F.coalesce(*taken).isNotNull(), F.xxhash64(F.lit(number), *[F.coalesce(v, F.lit(0)) for v in taken]))
+
+    bits = F.array(*[F.coalesce(f"part{part}.bits", F.lit(0)) for part in range(PARTS)])
+    return _stored(wide.select("id", "copies", F.struct(F.col("n").alias("size"), bits.alias("bits")).alias("marks"),
+                               F.array_compact(F.array(*[band(n) for n in range(BANDS)])).alias("bands")), "line-bands")
 
 
 def _candidates(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,35 +119,14 @@ def _candidates(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, members.where(F.col("n") > SMALL_BUCKET)
 
 
-def _parity_word(n: int) -> Column:
-    """The 64 parity bits of the hashes that belong to word ``n``."""
-    own = F.filter("hashes", lambda h: h.bitwiseAND(F.lit(PARITY_WORDS - 1)) == n)
-    one = F.lit(1).cast("long")
-    return F.aggregate(own, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
-        F.call_function("shiftleft", one, F.shiftright(h, 8).bitwiseAND(F.lit(63)).cast("int"))))
-
-
-def _with_parity(texts: DataFrame) -> DataFrame:
-    """Add the number of distinct shingles, ``size``, and their ``parity`` bits.
-
-    Each shingle flips one of 512 bits, so two lines differ in at least as many
-    shingles as bits.
-    """
-    shingles = F.array_distinct(F.regexp_extract_all("line", F.lit(ALL_SHINGLES), F.lit(1)))
-    hashed = texts.withColumn("hashes", F.transform(shingles, lambda s: F.xxhash64(s)))
-    words = [_parity_word(n) for n in range(PARITY_WORDS)]
-    return hashed.select("id", "line", F.size("hashes").alias("size"), F.array(*words).alias("parity"))
-
-
 def _may_be_similar(x: str, y: str) -> Column:
     """False only for lines that are surely less than ``SIMILARITY`` alike.
 
-    Of sets with similarity s, at most (1 - s) / (1 + s) of both sizes' sum differs.
+    Of sets with similarity s, at most (1 - s) / (1 + s) of both sizes' sum
+    differs, and every bit that only one line has stands for such a shingle.
     """
     most = (F.col(f"{x}.size") + F.col(f"{y}.size")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
-    bits = sum((F.bit_count(F.col(f"{x}.parity")[n].bitwiseXOR(F.col(f"{y}.parity")[n])) for n in range(PARITY_WORDS)),
-               F.lit(0))
-    return (F.abs(F.col(f"{x}.size") - F.col(f"{y}.size")) <= most) & (bits <= most)
+    return sum((F.bit_count(F.col(f"{x}.bits")[n].bitwiseXOR(F.col(f"{y}.bits")[n])) for n in range(PARTS)), F.lit(0)) <= most
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -133,6 +139,15 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(shared >= SIMILARITY * (F.col("n_x") + F.col("n_y")) - 1e-6).select("a", "b")
 
 
+def _texts(docs: DataFrame, distinct: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``id``, ``line`` and number of distinct shingles, ``size``, of the lines in ``pairs``."""
+    used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = _stored(used.join(distinct.select("id", "place"), "id"), "compared-lines")
+    shingles = F.array_distinct(F.regexp_extract_all("line", F.lit(ALL_SHINGLES), F.lit(1)))
+    return _stored(_lines(docs).select("place", "line").join(wanted, "place").select(
+        "id", "line", F.size(shingles).alias("size")), "line-texts")
+
+
 def _similar_pairs(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Links that connect all similar lines that share a band.
 
@@ -140,17 +155,16 @@ def _similar_pairs(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     link connects with the leader are then compared with the bucket's other
     lines, as far as these belong to other groups.
     """
-    pairs, large = _candidates(_signed(_lines(docs), distinct))
+    signed = _signed(_lines(docs), distinct)
+    pairs, large = _candidates(signed)
     stars = large.where("id <> leader").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
     pairs = _stored(pairs.union(stars).distinct(), "line-pairs")
-    used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = _stored(used.join(distinct.select("id", "place"), "id"), "compared-lines")
-    texts = _stored(_with_parity(_lines(docs).select("place", "line").join(wanted, "place").select("id", "line")), "line-texts")
-    marks = texts.select("id", F.struct("size", "parity").alias("marks"))
+    marks = signed.select("id", "marks")
     possible = (pairs.join(marks.select(F.col("id").alias("a"), F.col("marks").alias("x")), "a")
                 .join(marks.select(F.col("id").alias("b"), F.col("marks").alias("y")), "b")
                 .where(_may_be_similar("x", "y")).select("a", "b"))
-    similar = _stored(_similar(possible, texts), "line-links")
+    possible = _stored(possible, "line-possible")
+    similar = _stored(_similar(possible, _texts(docs, distinct, possible)), "line-links")
     if large.isEmpty():
         return similar
     groups = connected_components(similar)
@@ -165,7 +179,8 @@ def _similar_pairs(docs: DataFrame, distinct: DataFrame) -> DataFrame:
                             (F.col("group") == F.col("leading")).alias("led"))
     rest = (apart.join(others, "bucket").where(F.col("a_group") != F.col("b_group")).where("led or a < b")
             .where(_may_be_similar("x", "y")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = _similar(_stored(rest, "line-rest"), texts)
+    rest = _stored(rest, "line-rest")
+    more = _similar(rest, _texts(docs, distinct, rest))
     return groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more)
 
 
