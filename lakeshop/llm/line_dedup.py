@@ -27,6 +27,8 @@ SMALL_BUCKET = 16
 BANDS, BAND_VALUES = 12, 5
 ALL_SHINGLES = rf"(?s)(?=(.{{{SHINGLE}}}))"
 PARITY_WORDS = 8
+# Each 64-bit hash gives this many orders of the shingles, led by different bits.
+ROTATIONS = 8
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -55,6 +57,11 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
     return _stored(grouped.withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
 
 
+def _rotated(name: str, bits: int) -> Column:
+    """A hash with its bits moved round, which puts shingles in another order."""
+    return F.shiftleft(name, bits).bitwiseOR(F.shiftrightunsigned(name, 64 - bits)) if bits else F.col(name)
+
+
 def _signed(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """``id``, ``copies`` and the keys of all ``bands`` of each distinct line that has shingles.
 
@@ -68,10 +75,12 @@ def _signed(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     shingles = starts.select("place", "id", "copies", F.xxhash64(
         *[F.get("chars", F.col("at") + n) for n in range(SHINGLE)]).alias("shingle"))
     n_values = BANDS * BAND_VALUES
-    hashed = shingles.select("place", "id", "copies", *[
-        F.xxhash64("shingle", F.lit(n)).alias(f"hash{n}") for n in range(n_values // 2)])
-    values = hashed.groupBy("place").agg(F.min("id").alias("id"), F.min("copies").alias("copies"), *[
-        (F.max if n % 2 else F.min)(f"hash{n // 2}").alias(f"value{n}") for n in range(n_values)])
+    hashes = shingles.select("place", "id", "copies", *[
+        F.xxhash64("shingle", F.lit(n)).alias(f"hash{n}") for n in range(-(-n_values // 2 // ROTATIONS))])
+    orders = hashes.select("place", "id", "copies", *[
+        _rotated(f"hash{n // ROTATIONS}", n % ROTATIONS * 64 // ROTATIONS).alias(f"order{n}") for n in range(n_values // 2)])
+    values = orders.groupBy("place").agg(F.min("id").alias("id"), F.min("copies").alias("copies"), *[
+        (F.max if n % 2 else F.min)(f"order{n // 2}").alias(f"value{n}") for n in range(n_values)])
     bands = [F.xxhash64(F.lit(n), *[f"value{n * BAND_VALUES + m}" for m in range(BAND_VALUES)]) for n in range(BANDS)]
     return _stored(values.select("id", "copies", F.array(*bands).alias("bands")), "line-bands")
 
@@ -92,24 +101,19 @@ def _candidates(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, members.where(F.col("n") > SMALL_BUCKET)
 
 
-def _parity_word(n: int) -> Column:
-    """The 64 parity bits of the hashes that belong to word ``n``."""
-    own = F.filter("hashes", lambda h: h.bitwiseAND(F.lit(PARITY_WORDS - 1)) == n)
-    one = F.lit(1).cast("long")
-    return F.aggregate(own, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
-        F.call_function("shiftleft", one, F.shiftright(h, 8).bitwiseAND(F.lit(63)).cast("int"))))
-
-
-def _with_parity(texts: DataFrame) -> DataFrame:
-    """Add the number of distinct shingles, ``size``, and their ``parity`` bits.
+def _marks(texts: DataFrame) -> DataFrame:
+    """``id`` and ``marks``: the number of distinct shingles, ``size``, and their ``parity`` bits.
 
     Each shingle flips one of 512 bits, so two lines differ in at least as many
     shingles as bits.
     """
     shingles = F.array_distinct(F.regexp_extract_all("line", F.lit(ALL_SHINGLES), F.lit(1)))
-    hashed = texts.withColumn("hashes", F.transform(shingles, lambda s: F.xxhash64(s)))
-    words = [_parity_word(n) for n in range(PARITY_WORDS)]
-    return hashed.select("id", "line", F.size("hashes").alias("size"), F.array(*words).alias("parity"))
+    hashed = texts.select("id", F.explode(shingles).alias("shingle")).select("id", F.xxhash64("shingle").alias("h"))
+    flipped = hashed.select("id", F.col("h").bitwiseAND(F.lit(PARITY_WORDS - 1)).alias("word"), F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.shiftright("h", 8).bitwiseAND(F.lit(63)).cast("int")).alias("bit"))
+    words = [F.bit_xor(F.when(F.col("word") == n, F.col("bit")).otherwise(0)).alias(f"word{n}") for n in range(PARITY_WORDS)]
+    return flipped.groupBy("id").agg(F.count("*").cast("int").alias("size"), *words).select(
+        "id", F.struct("size", F.array(*[f"word{n}" for n in range(PARITY_WORDS)]).alias("parity")).alias("marks"))
 
 
 def _may_be_similar(x: str, y: str) -> Column:
@@ -124,9 +128,9 @@ def _may_be_similar(x: str, y: str) -> Column:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose lines' shingle sets have at least the wanted Jaccard similarity."""
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x"), F.col("size").alias("n_x")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y"), F.col("size").alias("n_y")), "b"))
+    """The pairs, with both numbers of shingles, whose lines' shingle sets have at least the wanted Jaccard similarity."""
+    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"))
     x, y = (F.regexp_extract_all(side, F.lit(ALL_SHINGLES), F.lit(1)) for side in ("x", "y"))
     # shared / (n_x + n_y - shared) >= SIMILARITY, with the costly side written once
     shared = F.size(F.array_intersect(x, y)) * (1 + SIMILARITY)
@@ -145,11 +149,11 @@ def _similar_pairs(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     pairs = _stored(pairs.union(stars).distinct(), "line-pairs")
     used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = _stored(used.join(distinct.select("id", "place"), "id"), "compared-lines")
-    texts = _stored(_with_parity(_lines(docs).select("place", "line").join(wanted, "place").select("id", "line")), "line-texts")
-    marks = texts.select("id", F.struct("size", "parity").alias("marks"))
+    texts = _stored(_lines(docs).select("place", "line").join(wanted, "place").select("id", "line"), "line-texts")
+    marks = _stored(_marks(texts), "line-marks")
     possible = (pairs.join(marks.select(F.col("id").alias("a"), F.col("marks").alias("x")), "a")
                 .join(marks.select(F.col("id").alias("b"), F.col("marks").alias("y")), "b")
-                .where(_may_be_similar("x", "y")).select("a", "b"))
+                .where(_may_be_similar("x", "y")).select("a", "b", F.col("x.size").alias("n_x"), F.col("y.size").alias("n_y")))
     similar = _stored(_similar(possible, texts), "line-links")
     if large.isEmpty():
         return similar
@@ -164,7 +168,10 @@ def _similar_pairs(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     others = members.select("bucket", F.col("id").alias("b"), F.col("marks").alias("y"), F.col("group").alias("b_group"),
                             (F.col("group") == F.col("leading")).alias("led"))
     rest = (apart.join(others, "bucket").where(F.col("a_group") != F.col("b_group")).where("led or a < b")
-            .where(_may_be_similar("x", "y")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            .where(_may_be_similar("x", "y")).select(
+                F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                F.when(F.col("a") < F.col("b"), F.col("x.size")).otherwise(F.col("y.size")).alias("n_x"),
+                F.when(F.col("a") < F.col("b"), F.col("y.size")).otherwise(F.col("x.size")).alias("n_y")).distinct())
     more = _similar(_stored(rest, "line-rest"), texts)
     return groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more)
 

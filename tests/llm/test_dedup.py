@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeshop.llm.components import connected_components
 from lakeshop.llm.digest_index import DigestIndex
-from lakeshop.llm.line_dedup import _may_be_similar, _with_parity, drop_repeated_lines
+from lakeshop.llm.line_dedup import _marks, _may_be_similar, drop_repeated_lines
 from lakeshop.llm.simhash_groups import fingerprint, near_groups, vantage_links
 from tests.llm.made_up import documents, odd_texts, sentence
 
@@ -170,7 +170,7 @@ def test_parity_bits_only_rule_out_unlike_lines(spark):
         for _ in range(n // 2):
             copy[draw.randrange(60)] = f"word{draw.randrange(999)}"
         lines.append(" ".join(copy))
-    marked = _with_parity(spark.createDataFrame(list(enumerate(lines)), "id long, line string")).drop("line")
+    marked = _marks(spark.createDataFrame(list(enumerate(lines)), "id long, line string")).select("id", "marks.*")
     possible = {(r["a"], r["b"]) for r in marked.alias("x").join(marked.alias("y"), F.expr("x.id < y.id"))
                 .where(_may_be_similar("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).collect()}
     sets = [{line[i:i + 5] for i in range(len(line) - 4)} for line in lines]
