@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshop.session import materialize
+
 # Records rank by their time, then by where they landed.
 RANK = ["updated_at", "feed_date", "batch_name", "line_no"]
 
@@ -56,3 +58,45 @@ def price_at(lines: DataFrame, records: DataFrame, time: str, name: str = "price
     earlier = F.filter("changes", lambda c: c["updated_at"] <= F.col(time))
     in_force = F.coalesce(F.try_element_at(earlier, F.lit(-1)), "carried", "first")
     return joined.select(*[F.col(c) for c in lines.columns], in_force["price"].alias(name))
+
+
+def _around(changes: DataFrame, days: int) -> DataFrame:
+    """One row for each of the ``days`` days before and from ``changed_on`` on."""
+    return (changes.withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days - 1))))
+            .withColumn("day", F.date_add("changed_on", F.col("offset"))))
+
+
+def _units(sales: DataFrame, key: list[str]) -> DataFrame:
+    """Units before and after, per ``key``, of sales that know their ``offset``."""
+    return sales.groupBy(*key).agg(*[
+        F.coalesce(F.sum(F.when(side, F.col("units"))), F.lit(0)).cast("long").alias(name)
+        for name, side in (("before", F.col("offset") < 0), ("after", F.col("offset") >= 0))])
+
+
+def price_change_effect(history: DataFrame, sold: DataFrame, days: int = 28) -> DataFrame:
+    """How each price change moved its product's sales, against the whole shop's.
+
+    ``history`` is a product price history and ``sold`` has ``product_id``,
+    ``order_date`` and ``product_quantity``.  Units sold in the ``days`` days before
+    the change are set beside those in as many days from the change on.  An
+    ``effect`` of 1 means that the product moved with the shop; it is NULL where a
+    sum that it divides by is 0.  Sales are summed by day first, so a best seller
+    brings no more than one row a day.
+    """
+    changes = history.where("change <> 0").select(
+        "product_id", F.to_date("record_start_ts").alias("changed_on"), "record_start_ts",
+        F.col("previous_price").alias("old_price"), F.col("product_price").alias("new_price"))
+    changes = materialize(changes)
+    daily = materialize(sold.where("order_date IS NOT NULL").groupBy("product_id", F.col("order_date").alias("day"))
+                        .agg(F.sum("product_quantity").alias("units")))
+    own = _units(_around(changes, days).join(daily, ["product_id", "day"]), ["product_id", "record_start_ts"])
+    shop_daily = daily.groupBy("day").agg(F.sum("units").alias("units"))
+    shop = _units(_around(changes.select("changed_on").distinct(), days).join(shop_daily, "day"), ["changed_on"])
+    joined = (changes.join(own.withColumnsRenamed({"before": "units_before", "after": "units_after"}),
+                           ["product_id", "record_start_ts"], "left")
+              .join(shop.withColumnsRenamed({"before": "shop_units_before", "after": "shop_units_after"}), "changed_on", "left"))
+    sums = ["units_before", "units_after", "shop_units_before", "shop_units_after"]
+    growth = F.col("units_after") / F.nullif("units_before", F.lit(0))
+    shop_growth = F.nullif("shop_units_after", F.lit(0)) / F.nullif("shop_units_before", F.lit(0))
+    return joined.na.fill(0, sums).select("product_id", "changed_on", "old_price", "new_price", *sums,
+                                          (growth / shop_growth).alias("effect"))

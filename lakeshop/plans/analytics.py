@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from lakeshop import schemas
 from lakeshop.functions import columns as C
 from lakeshop.functions.random import pick_weighted, uniform
+from lakeshop.operators import customers as CU
 from lakeshop.operators import profiles as PR
 from lakeshop.operators import quality as Q
 from lakeshop.operators import reports as RP
 from lakeshop.operators import retail as RT
 from lakeshop.operators import scd2
+from lakeshop.operators.baskets import bought_together
 from lakeshop.operators.calendar_fit import fit_calendar_factors
+from lakeshop.operators.prices import price_change_effect as effect_of_changes
 from lakeshop.operators import sampling as SA
 from lakeshop.operators import synth as SY
 from lakeshop.operators import transforms as X
@@ -545,3 +548,35 @@ def fact_orphans(spark: SparkSession, root: str) -> DataFrame:
         ("unknown_customer", F.col("_known_order").isNotNull() & F.col("_known_customer").isNull()),
     ])
     return bad.select("order_details_id", "ingestion_date", "order_id", "product_id", "reasons")
+
+
+def profile_dimension_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose latest feed profile is not what their active version says, and in which fields."""
+    return CU.profile_drift(latest_customer_profile(spark, root), jobs.dimension_frame(spark, root, "customer", guarded=True))
+
+
+def score_customers_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Every buying customer scored on recency, frequency and revenue."""
+    return CU.rfm_scores(customer_revenue_totals(spark, root))
+
+
+def _sold(spark: SparkSession, root: str) -> DataFrame:
+    """Fact lines whose order is known, with the order's customer and date."""
+    orders = jobs.fact_orders_frame(spark, root).select(
+        "order_id", F.col("order_customer_id").alias("customer_id"), "order_date")
+    return jobs.fact_order_details_frame(spark, root).select("order_id", "product_id", "product_quantity").join(orders, "order_id")
+
+
+def price_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How each price change moved its product's sales, compared with the shop's."""
+    return effect_of_changes(product_price_history(spark, root), _sold(spark, root))
+
+
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """For every active customer, the five products that best match past purchases."""
+    customers, products = (jobs.dimension_frame(spark, root, which, guarded=True).where("active_flag = 1")
+                           for which in ("customer", "product"))
+    purchases = materialize(_sold(spark, root).where("product_id IS NOT NULL").select("customer_id", "product_id").distinct()
+                            .join(customers.select("customer_id"), "customer_id", "left_semi"))
+    pairs = bought_together(materialize(jobs.fact_order_details_frame(spark, root).select("order_id", "product_id")))
+    return CU.recommendations(purchases, pairs, products)
