@@ -20,6 +20,9 @@ from lakeshop.llm.simhash_groups import near_groups
 from lakeshop.session import workspace
 from lakeshop.sources.tables import load_table
 
+# A text's own language replaces the stated one from this score on.
+SURE = 0.99
+
 
 def _sized(docs: DataFrame) -> DataFrame:
     """The documents with ``n_chars`` counted anew, if they have it."""
@@ -29,20 +32,22 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter and fill in the language where it is NULL.
+    """Drop documents without a letter and set the language of the others by their text.
 
-    Without labelled documents to learn from, it stays NULL.  Of rows that share
-    an id, all get the language that is surest.  Other columns may have any names.
+    A stated language stays where the text is too short to tell for sure.
+    Without labelled documents to learn from, all stay as stated.  Of rows that
+    share an id, all get the language that is surest.  Other columns may have any names.
     """
     worded = docs.where(F.col("text").rlike(r"\p{L}"))
     samples = language_samples(worded)
     if not samples:
         return worded
-    found = (predict_languages(worded.where(F.col("lang").isNull()), samples)
-             .groupBy("doc_id").agg(F.max_by("lang_pred", "score").alias("lang_pred")))
+    found = (predict_languages(worded, samples)
+             .groupBy("doc_id").agg(F.max(F.struct("score", "lang_pred")).alias("found")))
     rows = worded.select(F.struct("*").alias("row"))
+    lang = F.when(F.col("found.score") >= SURE, F.col("found.lang_pred")).otherwise(F.coalesce("row.lang", "found.lang_pred"))
     return (rows.join(found, F.col("row.doc_id") == F.col("doc_id"), "left")
-            .select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*"))
+            .select(F.col("row").withField("lang", lang).alias("row")).select("row.*"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -68,8 +73,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Pack the documents' tokens into training sequences of one language each."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), apart="lang")
 
 
 STAGES = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -36,3 +38,19 @@ def test_missing_languages_are_filled_in(spark, tmp_path):
     docs = documents(spark, texts).withColumn("lang", F.get(langs, F.col("doc_id").cast("int")))
     found = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
     assert {r["doc_id"]: r["lang"] for r in found.collect()} == {0: "en", 1: "de", 2: "en", 3: "de"}
+
+
+def test_wrong_languages_are_set_right_and_packed_apart(spark, tmp_path):
+    # Made up for the test: the last two documents state the other's language.
+    draw = random.Random(3)
+    english, german = ("the old house stands by a river near green woods and hills".split(),
+                       "das alte Haus steht an einem Fluss nahe den dunklen Bergen und Feldern".split())
+    texts = [" ".join(draw.choices(words, k=900)) for words in [english] * 5 + [german] * 5 + [german, english]]
+    langs = F.array(*[F.lit(x) for x in ["en"] * 5 + ["de"] * 5 + ["en", "de"]])
+    docs = documents(spark, texts).withColumn("lang", F.get(langs, F.col("doc_id").cast("int")))
+    found = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    expected = {i: "en" if i < 5 or i == 11 else "de" for i in range(12)}
+    assert {r["doc_id"]: r["lang"] for r in found.collect()} == expected
+    packed = corpus_pipeline.pack_sequences(spark, found, str(tmp_path)).collect()
+    assert {r["doc_id"]: r["lang"] for r in packed} == expected
+    assert len({r["sequence_id"] for r in packed}) == len({(r["sequence_id"], r["lang"]) for r in packed})
