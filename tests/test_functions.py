@@ -92,3 +92,13 @@ def test_synthesize_table_follows_its_rules(spark):
     assert all(ranges[r.category][0] - 1 <= r.price <= ranges[r.category][1] - 1 for r in rows)
     again = SY.synthesize_table(spark, 3000, rules, seed=1).collect()
     assert sorted(rows) == sorted(again)
+
+
+def test_packed_texts_come_back_and_stay_distinct(spark):
+    uuid = "594b84ce-e7e3-49dc-9822-ad6eaf22cafd"
+    texts = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), "ab" * 32, "AB" * 32, "x" * 16, "", "é", "\x01" + "a" * 16, None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", C.packed_text("t").alias("p"))
+    rows = df.select("t", "p", C.unpacked_text("p").alias("back")).collect()
+    assert [r.back for r in rows] == texts
+    assert len({bytes(r.p) for r in rows if r.p is not None}) == len(texts) - 1
+    assert [len(r.p) for r in rows if r.t in (uuid, "ab" * 32)] == [17, 33]
