@@ -23,19 +23,21 @@ from pyspark.sql import functions as F
 
 from lakeshop import schemas
 from lakeshop.functions import columns as C
+from lakeshop.operators import transforms as X
 from lakeshop.session import materialize
 
 MART_COLUMNS = [f.name for f in schemas.SALES_MART.fields]
 
+ORDER_FIELDS = ["order_id", "order_customer_id", "order_date", "payment_method", "order_platform", "order_month", "order_year"]
+LINE_FIELDS = ["order_id", "order_details_id", "product_id", "product_quantity"]
 PRODUCT_FIELDS = ["product_name", "brand_name", "product_category", "product_price"]
 CUSTOMER_FIELDS = ["cust_city", "cust_country"]
 
 
 def join_order_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Orders with their lines; orders without lines and orphan lines vanish."""
-    o = orders.select("order_id", "order_customer_id", "order_date", "payment_method",
-                      "order_platform", "order_month", "order_year")
-    d = details.select("order_id", "order_details_id", "product_id", "product_quantity")
+    o = orders.select(*ORDER_FIELDS)
+    d = details.select(*LINE_FIELDS)
     return o.join(d, "order_id", "inner")
 
 
@@ -78,12 +80,19 @@ def _attach_asof(lines: DataFrame, pairs_from: DataFrame, key: str, versions: Da
 
 
 def sales_mart(orders: DataFrame, details: DataFrame, dim_product: DataFrame,
-               dim_customer: DataFrame, versions: str = "all", keep: tuple[str, ...] = ()) -> DataFrame:
+               dim_customer: DataFrame, versions: str = "all", columns: tuple[str, ...] | None = None) -> DataFrame:
     """The mart's 15 columns; ``versions`` is ``all``, ``current`` or ``as_of``.
 
-    ``keep`` names columns of the facts to return beside them.
+    ``columns`` names others to return instead, of the mart or of the facts: what
+    a report does not need is then left out before the joins.
     """
-    lines = join_order_lines(orders, details)
+    columns = columns or tuple(MART_COLUMNS)
+    # Ids travel packed through all joins; only the result has them as texts.
+    dim_product = X.pack_ids(dim_product.select("product_id", "record_start_ts", "active_flag", *PRODUCT_FIELDS))
+    dim_customer = X.pack_ids(dim_customer.select("customer_id", "record_start_ts", "active_flag", *CUSTOMER_FIELDS))
+    lines = join_order_lines(X.pack_ids(orders), X.pack_ids(details))
+    needed = {*columns, "order_customer_id", "order_date", "product_id", "product_quantity"}
+    lines = lines.select(*[c for c in lines.columns if c in needed])
     if versions in ("all", "current"):
         if versions == "current":
             dim_product = dim_product.where(F.col("active_flag") == 1)
@@ -101,9 +110,9 @@ def sales_mart(orders: DataFrame, details: DataFrame, dim_product: DataFrame,
         joined = joined.withColumn("customer_id", F.col("order_customer_id"))
     else:
         raise ValueError(f"versions must be all, current or as_of, not {versions!r}")
-    return joined.withColumn(
+    return X.unpack_ids(joined.withColumn(
         "total_revenue", C.line_revenue("product_price", "product_quantity")
-    ).select(*MART_COLUMNS, *keep)
+    ).select(*columns))
 
 
 def revenue_total(mart: DataFrame) -> Column:
