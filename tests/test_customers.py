@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from decimal import Decimal
 
+from lakeshop.operators import customers
 from lakeshop.operators.baskets import bought_together
 from lakeshop.operators.customers import profile_drift, recommendations, rfm_scores
 from lakeshop.operators.prices import price_change_effect
@@ -48,6 +50,23 @@ def test_recommendations_match_a_plain_sum(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_recommendations_add_up_scores_before_sending_them(spark, capsys, monkeypatch):
+    """Small shares and batches give the same rows, and no shuffle carries single terms of a score."""
+    draw = random.Random(8)
+    sold = spark.createDataFrame([(f"o{o}", f"c{o % 30}", f"p{draw.randrange(40)}") for o in range(200) for _ in range(3)],
+                                 "order_id string, customer_id string, product_id string")
+    pairs, offered = bought_together(sold), sold.select("product_id")
+    whole = {tuple(r) for r in recommendations(sold, pairs, offered).collect()}
+    monkeypatch.setattr(customers, "SHARE_LINKS", 100)
+    monkeypatch.setattr(customers, "SHARE_PURCHASES", 60)
+    monkeypatch.setattr(customers, "BATCH_TERMS", 20)
+    found = recommendations(sold, pairs, offered)
+    assert len(whole) == 150 and {tuple(r) for r in found.collect()} == whole
+    capsys.readouterr()
+    found.explain()
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, product_id#", capsys.readouterr().out)
+
+
 def test_drift_names_the_differing_fields(spark):
     def profile(key, name, email, city):
         return key, name, email, "1", "Road 1", city, "India", "U", DAY
