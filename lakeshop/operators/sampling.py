@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshop.functions.random import pick_weighted, uniform
+from lakeshop.operators import transforms as X
 from lakeshop.session import materialize
 
 _UNITS = float(2 ** 62)
@@ -140,28 +141,34 @@ def weighted_sample_per_group(groups: DataFrame, group: str, k: str, items: Data
     to the next round, which draws twice as often, so that even a rare item
     comes up after few rounds.
     """
-    prepared = WeightedItems(items, key, weight)
-    m = prepared.exploded.select(key).distinct().count()
-    short = materialize(groups.select(group, F.least(F.col(k).cast("long"), F.lit(m)).alias("_need"))
-                        .where(F.col("_need") > 0))
-    order = Window.partitionBy(group).orderBy("_seq")
+    # Draws are many rows, so they carry numbers in place of groups' and items' own keys.
+    named_items = materialize(items.select(key, weight).withColumn("_item", F.monotonically_increasing_id()))
+    prepared = WeightedItems(named_items, key, weight, keep=["_item"])
+    m = prepared.exploded.select("_item").distinct().count()
+    need = groups.groupBy(group).agg(F.max(F.least(F.col(k).cast("long"), F.lit(m))).alias("_need")).where(F.col("_need") > 0)
+    named_groups = materialize(need.withColumn("_group", F.monotonically_increasing_id()))
+    short = named_groups
+    order = Window.partitionBy("_group").orderBy("_seq")
     held, complete, drawn, times = None, None, F.lit(0).cast("long"), 2
     while True:
         until = drawn + F.col("_need") * times + 4
         draws = (short.withColumn("_seq", F.explode(F.sequence(drawn + 1, until)))
                  .withColumn("_u", uniform(seed, "per-group-draw", group, "_seq"))
-                 .select(group, "_need", "_seq", "_u"))
-        hits = prepared.pick(draws, "_u").select(group, "_need", "_seq", key)
+                 .select("_group", "_need", "_seq", "_u"))
+        hits = prepared.pick(draws, "_u").select("_group", "_need", "_seq", "_item")
         hits = hits if held is None else held.unionByName(hits)
-        firsts = hits.groupBy(group, "_need", key).agg(F.min("_seq").alias("_seq"))
-        picked = materialize(firsts.withColumn("_have", F.count(F.lit(1)).over(Window.partitionBy(group))))
+        # All that follows is done per group, where this puts the rows.
+        firsts = hits.repartition("_group").groupBy("_group", "_need", "_item").agg(F.min("_seq").alias("_seq"))
+        picked = materialize(firsts.withColumn("_have", F.count(F.lit(1)).over(Window.partitionBy("_group"))))
         finished = (picked.where(F.col("_have") >= F.col("_need")).withColumn("pick", F.row_number().over(order))
-                    .where(F.col("pick") <= F.col("_need")).select(group, F.col("pick").cast("int"), key))
+                    .where(F.col("pick") <= F.col("_need")).select("_group", F.col("pick").cast("int"), "_item"))
         complete = finished if complete is None else complete.unionByName(finished)
         held = picked.where(F.col("_have") < F.col("_need")).drop("_have")
-        short = held.select(group, "_need").distinct()
         if held.isEmpty():
-            return complete
+            found = (complete.join(X.pack_ids(named_items.select("_item", key)), "_item")
+                     .join(X.pack_ids(named_groups.select("_group", group)), "_group"))
+            return X.unpack_ids(found.select(group, "pick", key))
+        short = named_groups.join(held.select("_group").distinct(), "_group", "left_semi")
         drawn, times = until, times * 2
 
 

@@ -63,6 +63,19 @@ def test_weighted_sample_per_group_distinct_and_first_picks(spark):
         assert abs(first.get(f"p{i}", 0) - 4000 * p) <= 4 * math.sqrt(4000 * p * (1 - p))
 
 
+def test_weighted_sample_per_group_deals_rows_by_number(spark, capsys):
+    """Draws are sent between tasks under numbers, not under the groups' own keys; a repeated group draws once."""
+    items = spark.createDataFrame([(f"p{i}", 1.0 + i) for i in range(9)], "k string, w double")
+    groups = spark.createDataFrame([("once", 2), ("twice", 1), ("twice", 3)], "g string, n int")
+    found = SA.weighted_sample_per_group(groups, "g", "n", items, "k", "w", seed=4)
+    picks = [tuple(r) for r in found.collect()]
+    assert sorted((g, pick) for g, pick, _ in picks) == [("once", 1), ("once", 2), ("twice", 1), ("twice", 2), ("twice", 3)]
+    assert len({(g, item) for g, _, item in picks}) == 5
+    capsys.readouterr()
+    found.explain()
+    assert "hashpartitioning(g#" not in capsys.readouterr().out
+
+
 def test_weighted_category_shares(spark):
     n = 20000
     df = spark.range(n).select(F.col("id").cast("string").alias("k"))
