@@ -7,6 +7,8 @@ from collections import Counter
 from itertools import combinations
 
 from lakeshop.operators.baskets import bought_together
+from lakeshop.operators.transforms import unpack_ids
+from lakeshop.plans import jobs
 
 
 def test_pairs_match_a_plain_count(spark):
@@ -22,3 +24,10 @@ def test_pairs_match_a_plain_count(spark):
     expected = {(a, b, n, orders[a], orders[b], n * len(baskets) / (orders[a] * orders[b])) for (a, b), n in pairs.items()}
     found = bought_together(spark.createDataFrame(lines, "order_id string, product_id string"), block=8)
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_orders_and_products_of_the_fact_travel_as_bytes(spark, small):
+    packed = jobs.order_products(spark, small)
+    assert {f.dataType.typeName() for f in packed.schema.fields} == {"binary"}
+    whole = jobs.fact_order_details_frame(spark, small).select("order_id", "product_id")
+    assert sorted(map(str, unpack_ids(packed).collect())) == sorted(map(str, whole.collect()))
