@@ -10,7 +10,7 @@ from lakeshop.operators import facts as FA
 from lakeshop.operators import scd2
 from lakeshop.plans import daily, jobs
 from lakeshop.plans.warehouse import TABLES, DeclaredWarehouse, Warehouse
-from lakeshop.session import workspace
+from lakeshop.session import materialize, workspace
 
 
 def _load(spark, wh, folder):
@@ -138,3 +138,17 @@ def test_declared_tables_hold_the_load(spark, small):
         wh.load(bad, *feeds[1:])
     assert rows() == first
     spark.sql("DROP DATABASE made_up_filled CASCADE")
+
+
+def test_rows_whose_key_came_once_stay_in_their_task(spark, monkeypatch):
+    # Made up for the test: some ids come again and some are missing.
+    rows = materialize(spark.range(0, 200, 1, 4).select(
+        F.when(F.col("id") % 50 == 7, F.lit("again")).when(F.col("id") % 50 != 9, F.col("id").cast("string")).alias("order_id"),
+        F.lit("a").alias("batch_name"), (200 - F.col("id")).cast("int").alias("line_no"), F.spark_partition_id().alias("task")))
+    first = FA.first_arrivals(rows, "order_id")
+    got = {r["order_id"]: r for r in first.withColumn("now", F.spark_partition_id()).collect()}
+    assert len(got) == first.count() == 194
+    assert (got["again"]["line_no"], got[None]["line_no"]) == (43, 41)
+    assert all(r["now"] == r["task"] for key, r in got.items() if key not in ("again", None))
+    monkeypatch.setattr(FA, "MOST_REPEATED", 0)
+    assert sorted(FA.first_arrivals(rows, "order_id").collect(), key=str) == sorted(first.collect(), key=str)
