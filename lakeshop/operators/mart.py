@@ -14,6 +14,10 @@ distinct ``(key, order day)`` pairs are taken first (a map-side aggregate,
 so a best-selling product shrinks to at most one row per day), each pair
 finds its version with a forward-filling window over the key's versions and
 pairs, and the lines then join the result on ``(key, day)``.
+
+Orders get their customer before they meet their lines, and lines their
+product last: an order is sent once and not once per line, and the long
+product names are not sent on.
 """
 
 from __future__ import annotations
@@ -36,9 +40,7 @@ CUSTOMER_FIELDS = ["cust_city", "cust_country"]
 
 def join_order_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Orders with their lines; orders without lines and orphan lines vanish."""
-    o = orders.select(*ORDER_FIELDS)
-    d = details.select(*LINE_FIELDS)
-    return o.join(d, "order_id", "inner")
+    return orders.join(details.select(*LINE_FIELDS), "order_id", "inner")
 
 
 def asof_pick(pairs: DataFrame, key: str, day: str, versions: DataFrame, vkey: str,
@@ -87,29 +89,29 @@ def sales_mart(orders: DataFrame, details: DataFrame, dim_product: DataFrame,
     a report does not need is then left out before the joins.
     """
     columns = columns or tuple(MART_COLUMNS)
+    if versions not in ("all", "current", "as_of"):
+        raise ValueError(f"versions must be all, current or as_of, not {versions!r}")
     # Ids travel packed through all joins; only the result has them as texts.
     dim_product = X.pack_ids(dim_product.select("product_id", "record_start_ts", "active_flag", *PRODUCT_FIELDS))
     dim_customer = X.pack_ids(dim_customer.select("customer_id", "record_start_ts", "active_flag", *CUSTOMER_FIELDS))
-    lines = join_order_lines(X.pack_ids(orders), X.pack_ids(details))
-    needed = {*columns, "order_customer_id", "order_date", "product_id", "product_quantity"}
+    orders = X.pack_ids(orders.select(*ORDER_FIELDS))
+    details = X.pack_ids(details.select(*LINE_FIELDS))
+    if versions == "current":
+        dim_product = dim_product.where(F.col("active_flag") == 1)
+        dim_customer = dim_customer.where(F.col("active_flag") == 1)
+    if versions == "as_of":
+        placed = _attach_asof(orders, orders, "order_customer_id", dim_customer, "customer_id", CUSTOMER_FIELDS)
+    else:
+        placed = join_customer_dim(orders, dim_customer)
+    lines = join_order_lines(placed.withColumn("customer_id", F.col("order_customer_id")), details)
+    needed = {*columns, "order_date", "product_id", "product_quantity"}
     lines = lines.select(*[c for c in lines.columns if c in needed])
-    if versions in ("all", "current"):
-        if versions == "current":
-            dim_product = dim_product.where(F.col("active_flag") == 1)
-            dim_customer = dim_customer.where(F.col("active_flag") == 1)
-        p = dim_product.select("product_id", *PRODUCT_FIELDS)
-        c = dim_customer.select(F.col("customer_id").alias("order_customer_id"), *CUSTOMER_FIELDS)
-        joined = lines.join(p, "product_id", "inner").join(c, "order_customer_id", "inner")
-        joined = joined.withColumn("customer_id", F.col("order_customer_id"))
-    elif versions == "as_of":
-        # Materialised once: both lookups take their (key, day) pairs from it.
+    if versions == "as_of":
+        # Materialised once: the lookup takes its (key, day) pairs from it.
         lines = materialize(lines)
-        with_p = _attach_asof(lines, lines, "product_id", dim_product, "product_id", PRODUCT_FIELDS)
-        joined = _attach_asof(with_p, lines, "order_customer_id", dim_customer, "customer_id",
-                              CUSTOMER_FIELDS)
-        joined = joined.withColumn("customer_id", F.col("order_customer_id"))
+        joined = _attach_asof(lines, lines, "product_id", dim_product, "product_id", PRODUCT_FIELDS)
     else:
-        raise ValueError(f"versions must be all, current or as_of, not {versions!r}")
+        joined = join_product_dim(lines, dim_product)
     return X.unpack_ids(joined.withColumn(
         "total_revenue", C.line_revenue("product_price", "product_quantity")
     ).select(*columns))

@@ -45,6 +45,12 @@ def test_fan_out_golden_case(spark):
         assert m.columns == MA.MART_COLUMNS
 
 
+def test_lines_meet_their_product_last(spark):
+    plan = MA.sales_mart(*_case(spark), "all")._jdf.queryExecution().optimizedPlan().toString()
+    last = next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert "product_id" in last
+
+
 def test_asof_pick_matches_brute_force(spark):
     rng = random.Random(7)
     versions, pairs = [], []
