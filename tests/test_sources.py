@@ -97,3 +97,12 @@ def test_a_very_long_description_is_parsed(spark):
     files = spark.createDataFrame([("2025-01-01", "made-up", f"{header}\n{line}\n")], "feed_date string, batch_name string, body string")
     parsed = PF.parse_product_files(files.withColumn("feed_date", F.col("feed_date").cast("date"))).collect()
     assert [len(r.productDescription) for r in parsed] == [1_000_000]
+
+
+def test_a_compressed_batch_reads_back_the_same(spark, small, tmp_path):
+    orders = tables.order_feed(spark, small).limit(50)
+    layout = schemas.file_schema(schemas.ORDER_FEED_FIELDS)
+    BZ.write_bronze(orders, str(tmp_path), "orders", layout.fieldNames(), compression="gzip")
+    assert list(tmp_path.rglob("part-*.csv.gz")) and not list(tmp_path.rglob("part-*.csv"))
+    back = BZ.read_bronze(spark, str(tmp_path), "orders", layout).select(*layout.fieldNames())
+    assert sorted(back.collect(), key=str) == sorted(orders.select(*layout.fieldNames()).collect(), key=str)
