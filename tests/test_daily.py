@@ -62,3 +62,13 @@ def test_concurrent_runs_keep_order_and_raise_failures():
         assert str(e) == "stop"
     else:
         raise AssertionError("failure was swallowed")
+
+
+def test_a_large_day_is_written_by_several_tasks(spark):
+    day = dt.date(2025, 1, 1)
+    rows = spark.range(300).select("id", F.lit(day).alias("ingestion_date"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spread = daily.spread_by_day(rows, "ingestion_date", {day: 1_900_000})
+    tasks = spread.select(F.spark_partition_id().alias("task")).distinct().count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks > 1 and spread.count() == 300
