@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lakeshop.llm.components import connected_components
 from lakeshop.llm.digest_index import DigestIndex
-from lakeshop.llm.line_dedup import _marks, _may_be_similar, drop_repeated_lines
+from lakeshop.llm.line_dedup import (
+    BANDS, _distinct_lines, _lines, _marks, _may_be_similar, _signed, drop_repeated_lines)
 from lakeshop.llm.simhash_groups import fingerprint, near_groups, vantage_links
 from tests.llm.made_up import documents, odd_texts, sentence
 
@@ -149,6 +150,23 @@ def test_nearly_all_similar_lines_are_found(spark):
     assert len(found) >= 0.97 * len(similar)
 
 
+def test_similar_lines_of_any_length_share_a_bucket(spark):
+    """Made-up lines that lost their last character, and two that repeat one character."""
+    draw = random.Random(4)
+    lines = ["=" * 700, "=" * 900]
+    for n in range(200):
+        line = sentence(draw, 400)[:12 + n * n // 25]
+        lines += [line, line[:-1]]
+    docs = documents(spark, lines).select("doc_id", "text")
+    distinct = _distinct_lines(_lines(docs))
+    places = {r["id"]: int(r["place"]) // 10**10 for r in distinct.collect()}
+    buckets = [set() for _ in lines]
+    for row in _signed(_lines(docs), distinct).collect():
+        buckets[places[row["id"]]].add(row["bucket"])
+    assert all(0 < len(found) <= BANDS for found in buckets)
+    assert sum(bool(a & b) for a, b in zip(buckets[::2], buckets[1::2])) >= 199
+
+
 def test_large_group_of_near_lines_is_one(spark):
     draw = random.Random(3)
     line = sentence(draw, 40).split(" ")
